@@ -122,3 +122,9 @@ def clean_rows(df: DataFrame) -> DataFrame:
         else:
             out.append(F.col(name))
     return df.select(*out)
+
+
+# DuckDB statement of ``parse_day`` applied to the text column ``{c}``.
+PARSE_DAY_SQL_TEMPLATE = (
+    "CASE WHEN regexp_matches({c}, '^\\s*[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\s*$') "
+    "THEN TRY_CAST(regexp_extract({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AS DATE) END")
