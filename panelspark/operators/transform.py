@@ -39,12 +39,18 @@ def clean_transform(df: DataFrame, batch_columns: Sequence[str] = ()) -> DataFra
     return add_rates(totalled).select(*batch, *S.CLEAN_COLUMNS)
 
 
-# DuckDB statement of the same transform over a ``daily_reports`` view.
-CLEAN_TRANSFORM_SQL = """
+def clean_transform_sql(source: str = "daily_reports", batch_columns: Sequence[str] = ()) -> str:
+    """DuckDB statement of :func:`clean_transform` over the view ``source``."""
+    batch = "".join(f"{c}, " for c in batch_columns)
+    return _CLEAN_TRANSFORM_TEMPLATE.format(source=source, batch=batch)
+
+
+# DuckDB statement template of the transform (``{source}`` view, ``{batch}`` columns).
+_CLEAN_TRANSFORM_TEMPLATE = """
 WITH cleaned AS (
-  SELECT DISTINCT
-    CASE WHEN regexp_matches(date, '^\\s*[0-9]{4}-[0-9]{2}-[0-9]{2}\\s*$')
-         THEN TRY_CAST(regexp_extract(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AS DATE) END AS date,
+  SELECT DISTINCT {batch}
+    CASE WHEN regexp_matches(date, '^\\s*[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\s*$')
+         THEN TRY_CAST(regexp_extract(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AS DATE) END AS date,
     COALESCE(location_key, 'Unknown') AS location_key,
     COALESCE(country_name, 'Unknown') AS country_name,
     COALESCE(new_confirmed, 0) AS new_confirmed,
@@ -59,10 +65,10 @@ WITH cleaned AS (
     COALESCE(CASE WHEN isnan(mobility_transit_stations) THEN 0 ELSE mobility_transit_stations END, 0) AS mobility_transit_stations,
     COALESCE(CASE WHEN isnan(mobility_workplaces) THEN 0 ELSE mobility_workplaces END, 0) AS mobility_workplaces,
     COALESCE(CASE WHEN isnan(mobility_residential) THEN 0 ELSE mobility_residential END, 0) AS mobility_residential
-  FROM daily_reports
+  FROM {source}
 ), totalled AS (
   SELECT *, CAST(SUM(new_confirmed) OVER (
-      PARTITION BY location_key ORDER BY date ASC NULLS FIRST
+      PARTITION BY {batch}location_key ORDER BY date ASC NULLS FIRST
       RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total_cases
   FROM cleaned
 )
@@ -71,3 +77,6 @@ SELECT *,
   CASE WHEN new_tested > 0 THEN CAST(new_confirmed AS DOUBLE) / new_tested * 100 ELSE 0.0 END AS test_positivity_rate
 FROM totalled
 """
+
+# DuckDB statement of the transform over a ``daily_reports`` view.
+CLEAN_TRANSFORM_SQL = clean_transform_sql()

@@ -39,3 +39,15 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 def unique_name(prefix: str) -> str:
     """A table name that does not collide with earlier runs in the same catalog."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def fresh_database(spark: SparkSession, purpose: str) -> str:
+    """Create a uniquely named database stored under the shared checkpoint folder.
+
+    Jobs that write named tables can run in it without clashing with the
+    tables of other runs.
+    """
+    name = unique_name(purpose)
+    location = scratch_dir(spark, purpose)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
+    return name

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
 
@@ -26,21 +27,68 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(tables_dir, name))
 
 
+def _first_line(spark: SparkSession, path: str) -> str:
+    """First line of a file, read through the cluster's Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.open(hadoop_path)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine() or ""
+    finally:
+        stream.close()
+
+
+def csv_layouts(spark: SparkSession, path: str, schema: T.StructType
+                ) -> dict[tuple[str, ...], list[str]]:
+    """Group the CSV files under ``path`` by header layout (column names in file order).
+
+    Only the header line of each file is read, on the driver: the cost grows
+    with the number of files, not with their size.  Raises ``ValueError`` when
+    a header does not name exactly the schema's columns.
+    """
+    expected = set(schema.fieldNames())
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for file in spark.read.text(path).inputFiles():
+        names = tuple(next(csv.reader([_first_line(spark, file)]), []))
+        if set(names) != expected or len(names) != len(expected):
+            raise ValueError(
+                f"CSV header of {file} does not match the declared columns: "
+                f"got {list(names)}, expected {schema.fieldNames()}")
+        layouts.setdefault(names, []).append(file)
+    return layouts
+
+
 def read_csv(spark: SparkSession, path: str,
              schema: T.StructType = S.RAW_REPORT_SCHEMA) -> DataFrame:
-    """Read CSV files with a header and a declared schema.
-
-    Columns bind by header name: a file whose header names differ from the
-    schema fails the read (``enforceSchema`` off) instead of silently binding
-    values by position, and a file with reordered columns reads the same.  The
-    declared schema also spares the extra pass that type inference needs.
-    Empty text reads as NULL.
+    """Read CSV files with a header and a declared schema, binding columns by name.
+
+    Files are grouped by header layout; each group is read with the declared
+    types in its own column order and projected to the schema's order, so a
+    file with reordered columns reads the same.  A header naming other columns
+    fails the read instead of mislabelling values, and Spark re-checks every
+    header against its layout (``enforceSchema`` off) while reading.  The
+    declared schema spares the extra pass that type inference needs.  Empty
+    text reads as NULL.
     """
-    return (spark.read.schema(schema)
-            .option("header", True)
-            .option("enforceSchema", False)
-            .option("mode", "FAILFAST")
-            .csv(path))
+    layouts = csv_layouts(spark, path, schema)
+    if not layouts:
+        return spark.createDataFrame([], schema)
+    parts = []
+    for names, files in layouts.items():
+        layout = T.StructType([schema[n] for n in names])
+        source = path if len(layouts) == 1 else files
+        parts.append(spark.read.schema(layout)
+                     .option("header", True)
+                     .option("enforceSchema", False)
+                     .option("mode", "FAILFAST")
+                     .csv(source)
+                     .select(*schema.fieldNames()))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
