@@ -14,7 +14,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,7 @@ from panelspark.operators.merge import MERGE_KEYS, split_repeated
 from panelspark.operators.protect import encrypt_columns
 from panelspark.operators.quality import EPOCH_START
 from panelspark.operators.transform import clean_transform
+from panelspark.session import checkpoint_root
 from panelspark.sources.files import write_parquet_dated
 from panelspark.sources.tables import overwrite_table
 from panelspark.sources.versioned import VersionedTable
@@ -108,7 +109,11 @@ def etl_upsert(spark: SparkSession, raw: DataFrame, table: VersionedTable, as_of
     """
     table.create_if_absent(S.CLEAN_REPORT_SCHEMA)
     cleaned, transformed = observe_validation(clean_transform(raw), as_of)
-    mergeable, quarantined = split_repeated(cleaned, MERGE_KEYS)
+    # Materialised once in the shared checkpoint folder: both the merge and the
+    # quarantine read it, instead of each recomputing the transform.
+    checkpoint_root(spark)
+    source = cleaned.checkpoint(eager=True)
+    mergeable, quarantined = split_repeated(source, MERGE_KEYS)
     version = table.commit(mergeable, "merge", label)
     quarantine = table.quarantine_name
     (quarantined.withColumn("_version", F.lit(version).cast("long"))
@@ -136,23 +141,25 @@ def upsert_drop_files(spark: SparkSession, drops: DataFrame, table: VersionedTab
     table.create_if_absent(T.StructType([T.StructField(S.FILE_NAME, T.StringType())]
                                         + list(S.CLEAN_REPORT_SCHEMA.fields)))
     loaded = table.history().select(F.col("label").alias(S.FILE_NAME))
-    files = (drops.select(S.FILE_NAME, S.FILE_TIME).distinct()
-             .join(loaded, S.FILE_NAME, "left_anti"))
-    # One row per pending file: small, bounded by the number of files.
-    order = Window.orderBy(S.FILE_TIME, S.FILE_NAME)
-    ranked = files.withColumn("_load", F.row_number().over(order).cast("long"))
-    labels = {r["_load"]: r[S.FILE_NAME] for r in ranked.collect()}
-    if not labels:
+    pending = (drops.select(S.FILE_NAME, S.FILE_TIME).distinct()
+               .join(loaded, S.FILE_NAME, "left_anti"))
+    # One short row per pending file: file metadata, not report rows.
+    files = sorted((r[S.FILE_TIME], r[S.FILE_NAME]) for r in pending.collect())
+    if not files:
         return LoadResult(details={"versions": []})
-    cleaned = clean_transform(drops.join(ranked.select(S.FILE_NAME), S.FILE_NAME, "left_semi"),
-                              batch_columns=[S.FILE_NAME])
-    mergeable, quarantined = split_repeated(cleaned, [S.FILE_NAME, *MERGE_KEYS])
-    staged = mergeable.join(ranked.select(S.FILE_NAME, "_load"), S.FILE_NAME)
-    versions = table.commit_many(staged.select(*schema_fields, "_load"), "_load", "merge",
+    labels = {i + 1: name for i, (_, name) in enumerate(files)}
+    ranked = spark.createDataFrame([(name, rel) for rel, name in labels.items()],
+                                   f"{S.FILE_NAME} string, _load long")
+    rows = drops.join(ranked, S.FILE_NAME)
+    cleaned = clean_transform(rows, batch_columns=[S.FILE_NAME, "_load"])
+    checkpoint_root(spark)
+    source = cleaned.checkpoint(eager=True)
+    mergeable, quarantined = split_repeated(source, ["_load", *MERGE_KEYS])
+    versions = table.commit_many(mergeable.select(*schema_fields, "_load"), "_load", "merge",
                                  labels)
     day = F.col(S.DATE)
     outside = day.isNotNull() & ((day < F.lit(EPOCH_START)) | (day > F.lit(as_of)))
-    validation = cleaned.groupBy(S.FILE_NAME).agg(
+    validation = source.groupBy(S.FILE_NAME).agg(
         F.count(F.lit(1)).alias("n_rows"),
         *[F.count_if(F.col(c) < 0).alias(f"negative_{c}") for c in S.NON_NEGATIVE_MEASURES],
         F.count_if(outside).alias("out_of_range"))
