@@ -2,8 +2,8 @@
 
 Jobs that stage intermediate tables, checkpoints or stream state need a folder
 that every executor can reach.  On a cluster that is the folder named by
-``spark.checkpoint.dir``; it is only created locally when the session names
-none (for example in unit tests).
+``spark.checkpoint.dir``, which must then be set; only a local-mode session
+without one (unit tests, say) gets a folder of its own.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, creating a local one if unset."""
     root = spark.conf.get(_CHECKPOINT_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"set {_CHECKPOINT_CONF} to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="panelspark-ckpt-")
         spark.conf.set(_CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
