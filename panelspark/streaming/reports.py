@@ -88,16 +88,20 @@ def dedup_stream(cleaned: DataFrame, watermark_delay: str | None = None) -> Data
 
     Without a watermark every distinct row stays in the state store, so
     repeats are caught however late they come.  With ``watermark_delay`` (for
-    example ``"30 days"``) the report day drives an event-time watermark:
-    state older than the watermark is evicted and rows dated before it are
-    discarded, repeats and corrections alike.
+    example ``"30 days"``) the report day (for undated rows the file's arrival
+    time) drives an event-time watermark: a row's state is kept until the
+    watermark passes its day plus the delay, and rows dated before the
+    previous micro-batch's watermark are discarded, repeats and corrections
+    alike.  ``cleaned`` must carry ``file_time``.
     """
     keys = list(S.REPORT_COLUMNS)
     if watermark_delay is None:
         return cleaned.dropDuplicates(keys)
-    timed = cleaned.withColumn("_event_time", F.col(S.DATE).cast("timestamp"))
+    # Undated rows take their file's arrival time, so their repeats are caught too.
+    event_time = F.coalesce(F.col(S.DATE).cast("timestamp"), F.col(S.FILE_TIME))
+    timed = cleaned.withColumn("_event_time", event_time)
     return (timed.withWatermark("_event_time", watermark_delay)
-            .dropDuplicates([*keys, "_event_time"]).drop("_event_time"))
+            .dropDuplicatesWithinWatermark(keys).drop("_event_time"))
 
 
 def with_running_totals(kept: DataFrame) -> DataFrame:

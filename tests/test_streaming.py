@@ -31,7 +31,9 @@ def _stage(folder, files):
             f.write(HEADER + "\n")
             for line_no, day, loc, cases, deaths, tested in lines:
                 f.write(f"{line_no},{day},{loc or ''},X,{cases},{deaths},,{tested}{BLANK}\n")
-        stamp = dt.datetime(2022, 3, 1, 0, 0, second, tzinfo=dt.timezone.utc).timestamp()
+        when = second if isinstance(second, dt.datetime) else dt.datetime(
+            2022, 3, 1, 0, 0, second, tzinfo=dt.timezone.utc)
+        stamp = when.timestamp()
         os.utime(path, (stamp, stamp))
 
 
@@ -109,3 +111,40 @@ def test_clean_and_daily_global_streams(spark):
     assert got[dt.date(2021, 1, 1)] == (3 + 7 + 4, 0)
     assert got[dt.date(2021, 1, 3)] == (6 + 1, 3)
     assert got[None] == (2 + 9, 0)
+
+
+def _arrival(day):
+    return dt.datetime(2021, 5, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=day)
+
+
+WATERMARK_FILES = [
+    ("feed00/reports_1.csv", _arrival(-60), [(1, "2021-03-01", "A", 5, 0, 10),
+                                             (2, "junk", "A", 1, 0, 1)]),
+    ("feed00/reports_2.csv", _arrival(1), [(1, "2021-05-01", "A", 6, 0, 10)]),
+    ("feed00/reports_3.csv", _arrival(2), [(1, "2021-03-01", "A", 5, 0, 10),  # repeat
+                                           (2, "2021-02-20", "B", 9, 0, 10),  # new, kept
+                                           (3, "2021-04-20", "A", 7, 0, 10),  # new
+                                           (4, "2021-05-01", "A", 6, 0, 10),  # repeat
+                                           (5, "junk", "A", 1, 0, 1)]),       # undated repeat
+    ("feed00/reports_4.csv", _arrival(3), [(1, "2021-03-15", "C", 3, 0, 10),  # very late
+                                           (2, "2021-04-10", "C", 4, 0, 10),  # inside the delay
+                                           (3, "2021-04-20", "A", 7, 0, 10),  # repeat
+                                           (4, "2021-03-01", "A", 5, 0, 10)]),  # very late repeat
+]
+
+
+def test_watermark_dedup_bounds_state_and_discards_very_late_rows(spark):
+    base = scratch_dir(spark, "stream-test")
+    folder = os.path.join(base, "drops")
+    _stage(folder, WATERMARK_FILES)
+    kept = R.dedup_stream(R.clean_stream(R.read_drops(spark, folder)),
+                          watermark_delay="30 days")
+    table = f"`{fresh_database(spark, 'stream_wm_test')}`.`rows`"
+    R.to_table(kept, table, os.path.join(base, "ckpt")).awaitTermination()
+    got = sorted(((r.file_name[-5], r.date, r.location_key, r.new_confirmed)
+                  for r in spark.table(table).collect()), key=repr)
+    d = dt.date
+    assert got == sorted([("1", d(2021, 3, 1), "A", 5), ("1", None, "A", 1),
+                          ("2", d(2021, 5, 1), "A", 6), ("3", d(2021, 2, 20), "B", 9),
+                          ("3", d(2021, 4, 20), "A", 7), ("4", d(2021, 4, 10), "C", 4)],
+                         key=repr)
