@@ -206,15 +206,16 @@ def etl_layered(spark: SparkSession, raw: DataFrame, database: str | None = None
     def qualified(t: str) -> str:
         return t if database is None else f"`{database}`.`{t}`"
 
-    written = []
-    overwrite_table(raw, qualified("bronze_reports"))
-    written.append(("bronze", "bronze_reports"))
-    overwrite_table(clean_transform(spark.table(qualified("bronze_reports"))),
-                    qualified("silver_reports"))
-    written.append(("silver", "silver_reports"))
+    counts = []
+
+    def write(layer: str, name: str, df: DataFrame) -> None:
+        observed = Observation(f"{layer}_{name}")
+        overwrite_table(df.observe(observed, F.count(F.lit(1)).alias("n_rows")), qualified(name))
+        counts.append((layer, name, int(observed.get["n_rows"])))
+
+    write("bronze", "bronze_reports", raw)
+    write("silver", "silver_reports", clean_transform(spark.table(qualified("bronze_reports"))))
     silver = spark.table(qualified("silver_reports"))
     for name, analysis in GOLD_TABLES.items():
-        overwrite_table(analysis(silver), qualified(name))
-        written.append(("gold", name))
-    counts = [(layer, t, spark.table(qualified(t)).count()) for layer, t in written]
+        write("gold", name, analysis(silver))
     return spark.createDataFrame(counts, "layer string, table_name string, n_rows bigint")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -50,8 +51,11 @@ def csv_layouts(spark: SparkSession, path: str, schema: T.StructType
     """
     expected = set(schema.fieldNames())
     layouts: dict[tuple[str, ...], list[str]] = {}
-    for file in spark.read.text(path).inputFiles():
-        names = tuple(next(csv.reader([_first_line(spark, file)]), []))
+    files = spark.read.text(path).inputFiles()
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        headers = list(pool.map(lambda f: _first_line(spark, f), files))
+    for file, header in zip(files, headers):
+        names = tuple(next(csv.reader([header]), []))
         if set(names) != expected or len(names) != len(expected):
             raise ValueError(
                 f"CSV header of {file} does not match the declared columns: "
