@@ -5,14 +5,16 @@ Method: an ordinary least-squares line through each location's most recent
 ``horizon_days`` ahead and floored at zero.  Locations with a single recent
 day, or no trend, get that mean as a flat forecast.
 
-Everything is one grouped aggregate (``regr_slope`` / ``regr_intercept`` are
-mergeable, so they are computed partially before the shuffle), one small join
-to each location's last day, and a ``sequence``/``explode`` for the horizon.
+Everything is a per-(location, day) aggregate, a window over each location's
+daily series (at most one row per day) for its last day, one grouped
+aggregate (``regr_slope`` / ``regr_intercept`` are mergeable, so they are
+computed partially before the shuffle), and a ``sequence``/``explode`` for the
+horizon.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark import schema as S
@@ -45,8 +47,9 @@ def forecast_cases(series: DataFrame, horizon_days: int = 14, history_days: int
     Returns ``location_key, last_report_date, n_history_days, forecast_date,
     horizon_day, predicted_new_cases, predicted_new_deaths``.
     """
-    last = series.groupBy(S.LOCATION).agg(F.max("day").alias("last_report_date"))
-    recent = (series.join(last, S.LOCATION)
+    # A location's series has at most one row per day, so this window is bounded.
+    per_location = Window.partitionBy(S.LOCATION)
+    recent = (series.withColumn("last_report_date", F.max("day").over(per_location))
               .withColumn("t", F.datediff("day", "last_report_date").cast("double"))
               .where(F.col("t") > F.lit(-history_days)))
     fits = recent.groupBy(S.LOCATION, "last_report_date").agg(
