@@ -24,7 +24,7 @@ from panelspark.operators.merge import MERGE_KEYS, split_repeated
 from panelspark.operators.protect import encrypt_columns
 from panelspark.operators.quality import EPOCH_START
 from panelspark.operators.transform import clean_transform
-from panelspark.session import checkpoint_root
+from panelspark.session import materialize
 from panelspark.sources.files import write_parquet_dated
 from panelspark.sources.tables import overwrite_table
 from panelspark.sources.versioned import VersionedTable
@@ -111,8 +111,7 @@ def etl_upsert(spark: SparkSession, raw: DataFrame, table: VersionedTable, as_of
     cleaned, transformed = observe_validation(clean_transform(raw), as_of)
     # Materialised once in the shared checkpoint folder: both the merge and the
     # quarantine read it, instead of each recomputing the transform.
-    checkpoint_root(spark)
-    source = cleaned.checkpoint(eager=True)
+    source = materialize(cleaned, "upsert-source")
     mergeable, quarantined = split_repeated(source, MERGE_KEYS)
     version = table.commit(mergeable, "merge", label)
     quarantine = table.quarantine_name
@@ -152,8 +151,7 @@ def upsert_drop_files(spark: SparkSession, drops: DataFrame, table: VersionedTab
                                    f"{S.FILE_NAME} string, _load long")
     rows = drops.join(ranked, S.FILE_NAME)
     cleaned = clean_transform(rows, batch_columns=[S.FILE_NAME, "_load"])
-    checkpoint_root(spark)
-    source = cleaned.checkpoint(eager=True)
+    source = materialize(cleaned, "drop-files-source")
     mergeable, quarantined = split_repeated(source, ["_load", *MERGE_KEYS])
     versions = table.commit_many(mergeable.select(*schema_fields, "_load"), "_load", "merge",
                                  labels)

@@ -17,7 +17,7 @@ from panelspark.operators.merge import merge_upsert as merge_rows
 from panelspark.operators.protect import decrypt_columns, encrypt_columns
 from panelspark.operators.transform import clean_transform, clean_transform_sql
 from panelspark.plans import etl
-from panelspark.session import checkpoint_root, fresh_database, scratch_dir
+from panelspark.session import fresh_database, materialize, scratch_dir
 from panelspark.sources.files import read_parquet, read_table, write_parquet_dated
 from panelspark.sources.tables import (append_table, create_table_if_absent,
                                        overwrite_table)
@@ -76,8 +76,7 @@ def merge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     since the merge reads it twice.
     """
     target = etl.stored_as_days(_stored(spark, tables_dir))
-    checkpoint_root(spark)
-    source = clean_transform(_raw(spark, tables_dir)).checkpoint(eager=True)
+    source = materialize(clean_transform(_raw(spark, tables_dir)), "merge-source")
     return merge_rows(target, source)
 
 

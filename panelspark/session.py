@@ -54,3 +54,17 @@ def fresh_database(spark: SparkSession, purpose: str) -> str:
     location = scratch_dir(spark, purpose)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as Parquet to a fresh folder under the shared checkpoint
+    folder and return it read back.
+
+    Cuts the lineage of an expensive intermediate that later steps read more
+    than once; unlike an in-memory cache it survives the loss of executors,
+    and unlike an RDD checkpoint it is columnar, so readers prune columns.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
