@@ -152,32 +152,25 @@ def ingest_to_table(spark: SparkSession, folder: str, table: str, checkpoint: st
     return to_table(with_running_totals(kept), table, checkpoint)
 
 
-def keyed_updates_to_path(path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """A micro-batch handler storing updated rows under ``path/batch_id=<id>``.
+def replace_path(path: str) -> Callable[[DataFrame, int], None]:
+    """A micro-batch handler that replaces ``path`` with each batch.
 
-    A replayed micro-batch overwrites its own folder, so the store stays
-    exactly-once.  Read the current state with :func:`latest_by_key`.
+    Meant for complete-mode aggregates, whose every batch is the whole
+    current result: a replayed batch simply writes the same result again.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(path)
     return handle
 
 
-def latest_by_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """For each key (NULL counts as a key value), its row from the newest micro-batch."""
-    updates = spark.read.parquet(path)
-    values = [c for c in updates.columns if c not in keys and c != "batch_id"]
-    newest = updates.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
-    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
-
-
 def daily_global_updates(spark: SparkSession, folder: str, files_per_batch: int | None = None
                          ) -> DataFrame:
     """Streaming worldwide Σ new cases and Σ new deaths per day over distinct rows.
 
     The sums do not depend on which copy of a repeated row is kept, so any
-    number of files may share a micro-batch.
+    number of files may share a micro-batch.  The state holds one row per
+    day; run it in complete mode with :func:`replace_path` to keep the
+    current result in one folder.
     """
     kept = dedup_stream(clean_stream(read_drops(spark, folder, files_per_batch=files_per_batch)))
     return kept.groupBy(S.DATE).agg(

@@ -102,12 +102,12 @@ def test_clean_and_daily_global_streams(spark):
     rows = spark.table(table)
     assert rows.count() == sum(len(lines) for _, _, lines in FILES)
     assert rows.where("location_key = 'Unknown' AND date IS NULL").count() == 1
-    store = os.path.join(base, "daily")
+    current = os.path.join(base, "daily")
     updates = R.daily_global_updates(spark, folder, files_per_batch=1)
-    R.to_batches(updates, R.keyed_updates_to_path(store, ["date"]),
-                 os.path.join(base, "ckpt-daily"), output_mode="update").awaitTermination()
+    R.to_batches(updates, R.replace_path(current), os.path.join(base, "ckpt-daily"),
+                 output_mode="complete").awaitTermination()
     got = {r.date: (r.global_new_cases, r.global_new_deaths)
-           for r in R.latest_by_key(spark, store, ["date"]).collect()}
+           for r in spark.read.parquet(current).collect()}
     assert got[dt.date(2021, 1, 1)] == (3 + 7 + 4, 0)
     assert got[dt.date(2021, 1, 3)] == (6 + 1, 3)
     assert got[None] == (2 + 9, 0)
