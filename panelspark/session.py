@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -68,3 +69,23 @@ def materialize(df, purpose: str):
     path = scratch_dir(spark, purpose)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str | None):
+    """Set one session setting for the duration of a block, then restore it.
+
+    ``value`` None leaves the setting as it is.
+    """
+    if value is None:
+        yield
+        return
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)

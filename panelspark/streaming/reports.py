@@ -28,6 +28,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from panelspark import schema as S
 from panelspark.functions.rates import guarded_rate
 from panelspark.operators.clean import clean_rows
+from panelspark.session import session_setting
 from panelspark.streaming import state as running_state
 
 cloudpickle.register_pickle_by_value(running_state)
@@ -121,35 +122,49 @@ def with_running_totals(kept: DataFrame) -> DataFrame:
     return totals.select(*RUNNING_OUTPUT.fieldNames())
 
 
-def to_table(stream: DataFrame, table: str, checkpoint: str,
-             output_mode: str = "append") -> StreamingQuery:
+def _start(writer, spark: SparkSession, state_partitions: int | None, start):
+    # A stream fixes its number of state partitions when it first starts (the
+    # session's shuffle partitions, kept in the checkpoint); set it for the
+    # start only, so batch jobs keep the session's own setting.
+    value = None if state_partitions is None else str(state_partitions)
+    with session_setting(spark, "spark.sql.shuffle.partitions", value):
+        return start(writer)
+
+
+def to_table(stream: DataFrame, table: str, checkpoint: str, output_mode: str = "append",
+             state_partitions: int | None = None) -> StreamingQuery:
     """Append a stream to the named table, with its own checkpoint; drains what is there.
 
     Uses the available-now trigger: every file present when the query starts
     is processed, then the query stops.  Run it again later (or use a
     processing-time trigger) to pick up files that arrive afterwards.
+    ``state_partitions`` sizes the state of stateful steps on first start
+    (default: the session's shuffle partitions); a restart keeps the
+    checkpoint's number.
     """
-    return (stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .toTable(table))
+    writer = (stream.writeStream.outputMode(output_mode)
+              .option("checkpointLocation", checkpoint)
+              .trigger(availableNow=True))
+    return _start(writer, stream.sparkSession, state_partitions, lambda w: w.toTable(table))
 
 
 def to_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-               output_mode: str = "append") -> StreamingQuery:
+               output_mode: str = "append", state_partitions: int | None = None
+               ) -> StreamingQuery:
     """Hand each micro-batch to ``handler(batch_df, batch_id)``; drains what is there."""
-    return (stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(handler)
-            .trigger(availableNow=True)
-            .start())
+    writer = (stream.writeStream.outputMode(output_mode)
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(handler)
+              .trigger(availableNow=True))
+    return _start(writer, stream.sparkSession, state_partitions, lambda w: w.start())
 
 
-def ingest_to_table(spark: SparkSession, folder: str, table: str, checkpoint: str
-                    ) -> StreamingQuery:
+def ingest_to_table(spark: SparkSession, folder: str, table: str, checkpoint: str,
+                    state_partitions: int | None = None) -> StreamingQuery:
     """Drop files → clean → drop repeats → running totals → append to ``table``."""
     kept = dedup_stream(clean_stream(read_drops(spark, folder)))
-    return to_table(with_running_totals(kept), table, checkpoint)
+    return to_table(with_running_totals(kept), table, checkpoint,
+                    state_partitions=state_partitions)
 
 
 def replace_path(path: str) -> Callable[[DataFrame, int], None]:
