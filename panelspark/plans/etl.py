@@ -133,8 +133,9 @@ def upsert_drop_files(spark: SparkSession, drops: DataFrame, table: VersionedTab
     file, then a merge by (location_key, date).  Files already in the table's
     log are skipped, so a rerun resumes at the first file not loaded.  All
     pending files are prepared and written in one Spark job, each under its
-    own version, which equals loading them one after another.  Per-file
-    validation comes back in ``details['validation']``.
+    own version, which equals loading them one after another.  Rows of
+    repeated keys go to ``<table>__quarantine`` with the version of their
+    file.  Per-file validation comes back in ``details['validation']``.
     """
     schema_fields = [S.FILE_NAME, *S.CLEAN_COLUMNS]
     table.create_if_absent(T.StructType([T.StructField(S.FILE_NAME, T.StringType())]
@@ -153,8 +154,12 @@ def upsert_drop_files(spark: SparkSession, drops: DataFrame, table: VersionedTab
     cleaned = clean_transform(rows, batch_columns=[S.FILE_NAME, "_load"])
     source = materialize(cleaned, "drop-files-source")
     mergeable, quarantined = split_repeated(source, ["_load", *MERGE_KEYS])
+    base = table.latest_version()
     versions = table.commit_many(mergeable.select(*schema_fields, "_load"), "_load", "merge",
                                  labels)
+    (quarantined.withColumn("_version", (F.col("_load") + F.lit(base)).cast("long"))
+     .select(*schema_fields, "_version")
+     .write.mode("append").format("parquet").saveAsTable(table.quarantine_name))
     day = F.col(S.DATE)
     outside = day.isNotNull() & ((day < F.lit(EPOCH_START)) | (day > F.lit(as_of)))
     validation = source.groupBy(S.FILE_NAME).agg(
@@ -162,7 +167,7 @@ def upsert_drop_files(spark: SparkSession, drops: DataFrame, table: VersionedTab
         *[F.count_if(F.col(c) < 0).alias(f"negative_{c}") for c in S.NON_NEGATIVE_MEASURES],
         F.count_if(outside).alias("out_of_range"))
     return LoadResult(details={"versions": versions, "validation": validation,
-                               "quarantined": quarantined})
+                               "quarantine_table": table.quarantine_name})
 
 
 def etl_encrypted_parquet(spark: SparkSession, raw: DataFrame, base: str, name: str,

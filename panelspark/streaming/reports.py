@@ -33,9 +33,6 @@ from panelspark.streaming import state as running_state
 
 cloudpickle.register_pickle_by_value(running_state)
 
-# Columns of a cleaned streamed row (before running totals).
-CLEAN_STREAM_COLUMNS = (S.FILE_NAME, S.LINE_NO, *S.REPORT_COLUMNS, S.POSITIVITY_RATE)
-
 RUNNING_OUTPUT = T.StructType(
     [T.StructField(S.FILE_NAME, T.StringType())]
     + list(S.CLEAN_REPORT_SCHEMA.fields[:len(S.REPORT_COLUMNS)])

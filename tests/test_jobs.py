@@ -62,3 +62,32 @@ def test_layered_laws(spark, tables_dir):
     assert out["mobility_correlation"] == ("gold", 6)
     assert out["daily_global"] == ("gold", days)
     assert out["silver_reports"] == ("silver", silver.count())
+
+
+def test_drop_files_quarantine_and_last_file_wins(spark):
+    import datetime as _dt
+    from pyspark.sql import functions as F
+    from panelspark import schema as S
+    t1, t2 = _dt.datetime(2022, 3, 1, 8), _dt.datetime(2022, 3, 2, 8)
+    lines = [("f1.csv", t1, 1, "2022-03-01", "A", 5), ("f1.csv", t1, 2, "2022-03-01", "B", 1),
+             ("f1.csv", t1, 3, "2022-03-01", "B", 2),   # B repeats its key within f1
+             ("f1.csv", t1, 4, "bad", "C", 3),
+             ("f2.csv", t2, 1, "2022-03-01", "A", 6), ("f2.csv", t2, 2, "bad", "C", 3)]
+    drops = spark.createDataFrame(lines, "file_name string, file_time timestamp, line_no long, "
+                                         "date string, location_key string, new_confirmed long")
+    for c in S.REPORT_COLUMNS:
+        if c not in drops.columns:
+            dtype = "double" if c in S.MOBILITY_COLUMNS else "string" if c == S.COUNTRY else "long"
+            drops = drops.withColumn(c, F.lit(None).cast(dtype))
+    db = fresh_database(spark, "drops_unit")
+    table = VersionedTable(spark, "t", keys=["location_key", "date"], database=db)
+    result = etl.upsert_drop_files(spark, drops, table, AS_OF)
+    assert result.details["versions"] == [1, 2]
+    got = sorted((r.file_name, r.location_key, str(r.date), r.new_confirmed)
+                 for r in table.read().collect())
+    assert got == [("f1.csv", "C", "None", 3), ("f2.csv", "A", "2022-03-01", 6),
+                   ("f2.csv", "C", "None", 3)]
+    held = sorted((r.location_key, r.new_confirmed, r._version)
+                  for r in spark.table(table.quarantine_name).collect())
+    assert held == [("B", 1, 1), ("B", 2, 1)]
+    assert etl.upsert_drop_files(spark, drops, table, AS_OF).details["versions"] == []
