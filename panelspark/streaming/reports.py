@@ -109,6 +109,12 @@ def with_running_totals(kept: DataFrame) -> DataFrame:
     per-location state (see :mod:`panelspark.streaming.state`).  Each micro-
     batch hands a location's new rows to one Python call; the state itself
     is two numbers per location.
+
+    The state function walks the files of a micro-batch in arrival order, so
+    several files per batch give the same totals and lateness, except for a
+    row repeated across files of one batch: the repeat removal before it
+    keeps an arbitrary copy, so the row may be credited to the later file.
+    Read one file per batch where that attribution matters.
     """
     columns = [S.FILE_NAME, S.FILE_TIME, *S.REPORT_COLUMNS, S.POSITIVITY_RATE]
     output = T.StructType([T.StructField(S.FILE_TIME, T.TimestampType())]
