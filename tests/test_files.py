@@ -51,3 +51,26 @@ def test_dated_sink_rerun_replaces_only_its_day(spark):
     write_parquet_dated(df, base, "reports", day)
     assert read_parquet(spark, path).count() == 2
     assert read_parquet(spark, os.path.join(base, "reports_20240812")).count() == 2
+
+
+def test_inferred_csv_keeps_column_order(spark):
+    from panelspark.sources.files import read_csv_inferred
+    folder = os.path.join(scratch_dir(spark, "csv-test"), "inferred")
+    _write(folder, "a.csv", "date,location_key,new_confirmed,new_deceased,new_recovered,new_tested\n"
+                            "2021-01-01,US,1000,10,500,5000\n2021-01-02,US,1500,15,750,6000\n")
+    df = read_csv_inferred(spark, folder)
+    assert df.columns == ["date", "location_key", "new_confirmed", "new_deceased",
+                          "new_recovered", "new_tested"]
+    assert df.count() == 2
+    assert dict(df.dtypes)["new_confirmed"] in ("int", "bigint")
+
+
+def test_all_empty_column_reads_null_and_cleans_to_zero(spark):
+    from panelspark.operators.transform import clean_transform
+    folder = os.path.join(scratch_dir(spark, "csv-test"), "empty-column")
+    lines = [LINE.replace(",1000,", ",,"), LINE.replace(",1000,", ",,").replace("1,2021", "2,2021")]
+    _write(folder, "a.csv", HEADER + "\n" + "\n".join(lines) + "\n")
+    df = read_csv(spark, folder)
+    assert [r.new_confirmed for r in df.collect()] == [None, None]
+    out = clean_transform(df).collect()
+    assert [r.new_confirmed for r in out] == [0] and out[0].total_cases == 0
