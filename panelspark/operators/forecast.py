@@ -66,3 +66,36 @@ def forecast_cases(series: DataFrame, horizon_days: int = 14, history_days: int
         "horizon_day",
         _line("cases", at).alias("predicted_new_cases"),
         _line("deaths", at).alias("predicted_new_deaths"))
+
+
+def backtest(series: DataFrame, locations: DataFrame, holdout_days: int = 14,
+             history_days: int = 28) -> DataFrame:
+    """Held-out accuracy of :func:`forecast_cases` per country.
+
+    For every location, its last ``holdout_days`` of reports are held out; the
+    forecast is made from the days before and compared with what was
+    reported, next to a naive forecast (the last value before the hold-out).
+    ``locations`` maps ``location_key`` to ``country_name``.  Returns
+    ``country_name, n_locations, n_points, mae_forecast, mae_naive, skill``
+    where skill = 1 - mae_forecast / mae_naive (NULL when the naive error is 0).
+    """
+    per_location = Window.partitionBy(S.LOCATION)
+    marked = series.withColumn(
+        "_cutoff", F.date_sub(F.max("day").over(per_location), holdout_days))
+    history = marked.where(F.col("day") <= F.col("_cutoff")).drop("_cutoff")
+    actual = marked.where(F.col("day") > F.col("_cutoff")).select(
+        S.LOCATION, "day", F.col("cases").alias("actual"))
+    predicted = forecast_cases(history, horizon_days=holdout_days,
+                               history_days=history_days).select(
+        S.LOCATION, F.col("forecast_date").alias("day"), "predicted_new_cases")
+    naive = history.groupBy(S.LOCATION).agg(F.max_by("cases", "day").alias("naive"))
+    scored = (actual.join(predicted, [S.LOCATION, "day"])
+              .join(naive, S.LOCATION)
+              .join(locations, S.LOCATION))
+    return (scored.groupBy(S.COUNTRY).agg(
+                F.count_distinct(S.LOCATION).alias("n_locations"),
+                F.count(F.lit(1)).alias("n_points"),
+                F.avg(F.abs(F.col("predicted_new_cases") - F.col("actual"))).alias("mae_forecast"),
+                F.avg(F.abs(F.col("naive") - F.col("actual"))).alias("mae_naive"))
+            .withColumn("skill", F.lit(1.0) - F.try_divide(F.col("mae_forecast"),
+                                                         F.nullif(F.col("mae_naive"), F.lit(0.0)))))

@@ -102,3 +102,34 @@ def test_clustering_recovers_planted_curve_shapes(spark):
     assert len({out[f"late{n}"] for n in range(6)}) == 1
     assert out["early0"] != out["late0"]
     assert out["silent"] == -1
+
+
+def test_backtest_matches_brute_force(spark):
+    from panelspark.operators.forecast import backtest
+    rows = _series_rows(seed=2)
+    df = spark.createDataFrame(rows, "location_key string, day date, new_confirmed long, "
+                                     "new_deceased long")
+    locations = spark.createDataFrame([("up", "U"), ("down", "D"), ("flat", "U"),
+                                       ("single", "S")], "location_key string, country_name string")
+    got = {r.country_name: r for r in backtest(daily_series(df, F.col("day")), locations,
+                                                holdout_days=7).collect()}
+    errors = {"U": [], "D": []}
+    naive_errors = {"U": [], "D": []}
+    for loc, country in (("up", "U"), ("down", "D"), ("flat", "U")):
+        points = sorted((r[1], r[2]) for r in rows if r[0] == loc)
+        last = points[-1][0]
+        cutoff = last - dt.timedelta(days=7)
+        hist = [(d, c) for d, c in points if d <= cutoff]
+        hist_last = hist[-1][0]
+        recent = [((d - hist_last).days, c) for d, c in hist if (d - hist_last).days > -28]
+        slope, intercept = np.polyfit([t for t, _ in recent], [c for _, c in recent], 1)
+        for d, c in points:
+            h = (d - hist_last).days
+            if d > cutoff and 1 <= h <= 7:
+                errors[country].append(abs(max(0.0, intercept + slope * h) - c))
+                naive_errors[country].append(abs(hist[-1][1] - c))
+    for country in ("U", "D"):
+        assert got[country].n_points == len(errors[country])
+        assert got[country].mae_forecast == pytest.approx(np.mean(errors[country]), rel=1e-6)
+        assert got[country].mae_naive == pytest.approx(np.mean(naive_errors[country]), rel=1e-6)
+    assert "S" not in got
