@@ -10,7 +10,7 @@ one pass instead of one job per column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,6 +78,33 @@ def country_summary(df: DataFrame) -> DataFrame:
     )
 
 
+def weekly_country_trend(df: DataFrame) -> DataFrame:
+    """Per country and calendar week (starting Monday): new cases and deaths, and
+    the change in cases against the country's previous calendar week.
+
+    Rows without a day are left out.  ``cases_change`` and
+    ``cases_change_pct`` are NULL when the country has no rows in the week
+    before; the percentage is also NULL when that week's cases were 0.
+    """
+    day = report_day(df)
+    weekly = (df.where(day.isNotNull())
+              .groupBy(S.COUNTRY, F.date_trunc("week", day).cast("date").alias("week_start"))
+              .agg(F.sum(S.NEW_CONFIRMED).cast("long").alias("new_cases"),
+                   F.sum(S.NEW_DECEASED).cast("long").alias("new_deaths")))
+    # One row per country and week: the window is bounded by the calendar.
+    earlier = Window.partitionBy(S.COUNTRY).orderBy("week_start")
+    previous_week = F.lag("week_start").over(earlier)
+    previous_cases = F.when(F.date_diff("week_start", previous_week) == 7,
+                            F.lag("new_cases").over(earlier))
+    with_previous = weekly.withColumn("_previous", previous_cases)
+    return with_previous.select(
+        S.COUNTRY, "week_start", "new_cases", "new_deaths",
+        (F.col("new_cases") - F.col("_previous")).alias("cases_change"),
+        (F.try_divide(F.col("new_cases") - F.col("_previous"),
+                      F.nullif(F.col("_previous"), F.lit(0))) * F.lit(100.0))
+        .cast("double").alias("cases_change_pct"))
+
+
 def pearson(x: Column, y: Column) -> Column:
     """Pearson correlation with NULL for zero variance or fewer than two rows.
 
@@ -183,3 +210,19 @@ MOBILITY_CORRELATION_BY_COUNTRY_TEMPLATE = "\nUNION ALL\n".join(
 
 # Expression giving a stored timestamp's UTC day in DuckDB.
 STORED_DAY_SQL = "CAST(timezone('UTC', date) AS DATE)"
+
+WEEKLY_COUNTRY_TREND_TEMPLATE = """
+WITH w AS (
+  SELECT country_name, CAST(date_trunc('week', {day}) AS DATE) AS week_start,
+         CAST(SUM(new_confirmed) AS BIGINT) AS new_cases,
+         CAST(SUM(new_deceased) AS BIGINT) AS new_deaths
+  FROM {source} WHERE {day} IS NOT NULL GROUP BY 1, 2),
+p AS (
+  SELECT *, CASE WHEN week_start - LAG(week_start) OVER (PARTITION BY country_name ORDER BY week_start) = 7
+                 THEN LAG(new_cases) OVER (PARTITION BY country_name ORDER BY week_start) END AS prev
+  FROM w)
+SELECT country_name, week_start, new_cases, new_deaths, new_cases - prev AS cases_change,
+       CASE WHEN prev IS NULL OR prev = 0 THEN NULL
+            ELSE CAST(new_cases - prev AS DOUBLE) / prev * 100 END AS cases_change_pct
+FROM p
+"""

@@ -8,6 +8,8 @@
   window, the days reported and the days missing inside that span.
 * ``reconcile_keys`` – keys (location, day) whose counts differ between the
   stored table and a cleaned incoming file, i.e. figures the source restated.
+* ``vaccination_drops`` – days on which a location's cumulative vaccination
+  count falls below its previous report.
 
 All are aggregations with map-side partial results plus, for the first, the
 skew-safe running total.
@@ -17,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark import schema as S
@@ -97,3 +99,26 @@ def reconcile_keys(stored_days: DataFrame, cleaned: DataFrame) -> DataFrame:
     return both.where(differs).select(
         S.LOCATION, S.DATE, "n_stored_rows", "n_raw_rows", "stored_new_confirmed",
         "raw_new_confirmed", "stored_new_deceased", "raw_new_deceased")
+
+
+def vaccination_drops(parsed: DataFrame) -> DataFrame:
+    """Days on which a location's reported cumulative vaccinations fall.
+
+    ``parsed`` holds report rows with the day as ``DATE``.  Rows without a day
+    or without a cumulative count are ignored (a missing report is not a
+    fall); several values for one day count as their highest.  Each remaining
+    day is compared with the location's previous reported day.  Columns:
+    ``location_key, date, previous_date, previous_cumulative, cumulative, fall``.
+    """
+    per_day = (parsed.where(F.col(S.DATE).isNotNull() & F.col(S.CUMULATIVE_VACCINATED).isNotNull())
+               .groupBy(S.LOCATION, S.DATE)
+               .agg(F.max(S.CUMULATIVE_VACCINATED).alias("cumulative")))
+    # One row per location and day: the window is bounded by the calendar.
+    earlier = Window.partitionBy(S.LOCATION).orderBy(S.DATE)
+    compared = per_day.select(
+        S.LOCATION, S.DATE,
+        F.lag(S.DATE).over(earlier).alias("previous_date"),
+        F.lag("cumulative").over(earlier).alias("previous_cumulative"),
+        "cumulative")
+    return (compared.where(F.col("cumulative") < F.col("previous_cumulative"))
+            .withColumn("fall", F.col("previous_cumulative") - F.col("cumulative")))

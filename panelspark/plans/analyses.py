@@ -62,6 +62,11 @@ def country_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.country_summary(stored(spark, tables_dir))
 
 
+def weekly_country_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country and week of the stored table: cases, deaths and the change in cases."""
+    return A.weekly_country_trend(stored(spark, tables_dir))
+
+
 def top_mortality_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the raw reports, derive rates, rank the ten highest mean mortality rates."""
     return A.top_countries_mortality(cleaned(spark, tables_dir))
@@ -103,3 +108,4 @@ TOP_MORTALITY_FROM_RAW_SQL = A.TOP_COUNTRIES_MORTALITY_TEMPLATE.format(source=_C
 DAILY_GLOBAL_FROM_RAW_SQL = A.DAILY_GLOBAL_TEMPLATE.format(source=_CLEAN + " AS t", day="date")
 SQL_OVER_VIEW_SQL = DAILY_GLOBAL_SQL
 CLEAN_TRANSFORM_ORACLE_SQL = CLEAN_TRANSFORM_SQL
+WEEKLY_COUNTRY_TREND_SQL = A.WEEKLY_COUNTRY_TREND_TEMPLATE.format(source=STORED, day=_DAY)

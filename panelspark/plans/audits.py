@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.functions.dates import parse_day
 from panelspark.operators import audit
+from panelspark.operators.clean import PARSE_DAY_SQL_TEMPLATE
 from panelspark.operators.transform import clean_transform, clean_transform_sql
 from panelspark.plans.etl import stored_as_days
 from panelspark.sources.files import read_table
@@ -31,6 +33,13 @@ def reconcile_stored_with_raw(spark: SparkSession, tables_dir: str) -> DataFrame
     return audit.reconcile_keys(_stored_days(spark, tables_dir), cleaned)
 
 
+def vaccination_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location-days of the raw daily reports whose cumulative vaccinations fall."""
+    raw = read_table(spark, tables_dir, "daily_reports")
+    return audit.vaccination_drops(raw.select("location_key", parse_day("date").alias("date"),
+                                              "cumulative_persons_vaccinated"))
+
+
 _STORED_DAYS = ("(SELECT * REPLACE (CAST(timezone('UTC', date) AS DATE) AS date) "
                 "FROM stored_reports)")
 
@@ -76,3 +85,18 @@ FROM s JOIN r USING (location_key, date)
 WHERE s.min_c <> r.min_c OR stored_new_confirmed <> raw_new_confirmed
    OR s.min_d <> r.min_d OR stored_new_deceased <> raw_new_deceased
 """
+
+VACCINATION_DROPS_SQL = f"""
+WITH d AS (
+  SELECT location_key, {PARSE_DAY_SQL_TEMPLATE.format(c="date")} AS date,
+         cumulative_persons_vaccinated AS c FROM daily_reports),
+per_day AS (
+  SELECT location_key, date, MAX(c) AS cumulative FROM d
+  WHERE date IS NOT NULL AND c IS NOT NULL GROUP BY 1, 2),
+cmp AS (
+  SELECT location_key, date,
+         LAG(date) OVER (PARTITION BY location_key ORDER BY date) AS previous_date,
+         LAG(cumulative) OVER (PARTITION BY location_key ORDER BY date) AS previous_cumulative,
+         cumulative FROM per_day)
+SELECT *, previous_cumulative - cumulative AS fall FROM cmp WHERE cumulative < previous_cumulative
+"""
