@@ -6,6 +6,7 @@ from panelspark.operators import analysis as A
 STORED = ("date string, country_name string, new_confirmed bigint, new_deceased bigint, "
           "new_recovered bigint, new_tested bigint, total_cases bigint, mortality_rate double, "
           "test_positivity_rate double")
+# Made-up counts for the test; not real figures.
 ROWS = [
     ("2021-01-01", "US", 1000, 10, 500, 5000, 1000, 10.0, 20.0),
     ("2021-01-02", "US", 1500, 15, 750, 6000, 2500, 12.0, 25.0),

@@ -17,6 +17,7 @@ START = dt.date(2021, 1, 1)
 
 
 def _series_rows(seed=1):
+    # Synthetic series made up for the test.
     rnd = random.Random(seed)
     rows = []
     for loc, slope, level in (("up", 3.0, 50), ("down", -2.0, 200), ("flat", 0.0, 40)):

@@ -68,6 +68,7 @@ def test_drop_files_quarantine_and_last_file_wins(spark):
     import datetime as _dt
     from pyspark.sql import functions as F
     from panelspark import schema as S
+    # Drop-file rows made up for the test.
     t1, t2 = _dt.datetime(2022, 3, 1, 8), _dt.datetime(2022, 3, 2, 8)
     lines = [("f1.csv", t1, 1, "2022-03-01", "A", 5), ("f1.csv", t1, 2, "2022-03-01", "B", 1),
              ("f1.csv", t1, 3, "2022-03-01", "B", 2),   # B repeats its key within f1

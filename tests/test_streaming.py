@@ -11,6 +11,7 @@ from panelspark.streaming import reports as R
 HEADER = ",".join(S.RAW_REPORT_SCHEMA.fieldNames())
 BLANK = "," * (len(S.RAW_REPORT_SCHEMA.fieldNames()) - 8)
 
+# Drop files made up for the test.
 # (file, arrival second, lines as (line_no, date, location, cases, deaths, tested))
 FILES = [
     ("feed00/reports_1.csv", 10, [(1, "2021-01-02", "A", 5, 1, 10), (2, "2021-01-01", "A", 3, 0, 0),

@@ -21,6 +21,7 @@ def _raw_frame(spark, rows):
 
 
 def test_transform_two_days(spark):
+    # Made-up counts for the test; not real figures.
     rows = [("2021-01-01", "US", 1000, 10, 5000), ("2021-01-02", "US", 1500, 15, 6000)]
     out = clean_transform(_raw_frame(spark, rows)).orderBy("date").collect()
     assert [r.total_cases for r in out] == [1000, 2500]
