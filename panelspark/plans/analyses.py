@@ -18,7 +18,7 @@ def stored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``clean_transform`` over the raw daily report table."""
+    """Clean the raw daily reports and derive running totals and both rates per row."""
     return clean_transform(read_table(spark, tables_dir, RAW))
 
 
