@@ -99,3 +99,28 @@ def backtest(series: DataFrame, locations: DataFrame, holdout_days: int = 14,
                 F.avg(F.abs(F.col("naive") - F.col("actual"))).alias("mae_naive"))
             .withColumn("skill", F.lit(1.0) - F.try_divide(F.col("mae_forecast"),
                                                          F.nullif(F.col("mae_naive"), F.lit(0.0)))))
+
+
+def hot_spots(series: DataFrame, locations: DataFrame, window_days: int = 14, k: int = 20
+              ) -> DataFrame:
+    """The ``k`` locations whose cases grew most over their last ``window_days``.
+
+    Per location, relative to its last report day L: ``recent_cases`` is the sum
+    over (L - window_days, L] and ``prior_cases`` over the window before;
+    ``growth`` = recent / prior, NULL when prior is not positive (ranked last).
+    Ties by location.  ``locations`` maps ``location_key`` to ``country_name``.
+    """
+    per_location = Window.partitionBy(S.LOCATION)
+    aged = (series.withColumn("last_report_date", F.max("day").over(per_location))
+            .withColumn("_age", F.datediff("last_report_date", "day")))
+    sums = aged.where(F.col("_age") < 2 * window_days).groupBy(S.LOCATION, "last_report_date").agg(
+        F.sum(F.when(F.col("_age") < window_days, F.col("cases")).otherwise(0.0))
+        .alias("recent_cases"),
+        F.sum(F.when(F.col("_age") >= window_days, F.col("cases")).otherwise(0.0))
+        .alias("prior_cases"))
+    growth = F.when(F.col("prior_cases") > 0, F.col("recent_cases") / F.col("prior_cases"))
+    return (sums.withColumn("growth", growth).join(locations, S.LOCATION, "left")
+            .select(S.LOCATION, S.COUNTRY, "last_report_date", "recent_cases", "prior_cases",
+                    "growth")
+            .orderBy(F.col("growth").desc_nulls_last(), F.col(S.LOCATION).asc())
+            .limit(k))
