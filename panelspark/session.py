@@ -20,13 +20,12 @@ _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, creating a local one if unset."""
-    root = spark.conf.get(_CHECKPOINT_CONF, None)
+    root = spark.conf.get(_CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 f"set {_CHECKPOINT_CONF} to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="panelspark-ckpt-")
-        spark.conf.set(_CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
