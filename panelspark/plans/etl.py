@@ -125,29 +125,46 @@ def etl_upsert(spark: SparkSession, raw: DataFrame, table: VersionedTable, as_of
 
 
 def upsert_drop_files(spark: SparkSession, drops: DataFrame, table: VersionedTable,
-                      as_of: dt.date) -> LoadResult:
+                      as_of: dt.date, files_per_job: int | None = None) -> LoadResult:
     """Load each drop file, in arrival order, as its own version of ``table``.
 
     For every file: ``clean_transform`` over that file's rows alone (so totals
     and rates use only that file), quarantine of keys repeated within the
     file, then a merge by (location_key, date).  Files already in the table's
-    log are skipped, so a rerun resumes at the first file not loaded.  All
-    pending files are prepared and written in one Spark job, each under its
-    own version, which equals loading them one after another.  Rows of
-    repeated keys go to ``<table>__quarantine`` with the version of their
-    file.  Per-file validation comes back in ``details['validation']``.
+    log are skipped, so a rerun resumes at the first file not loaded.  Pending
+    files are prepared and written ``files_per_job`` at a time (default: all
+    in one Spark job), each under its own version, which equals loading them
+    one after another; every chunk is logged before the next starts, so a
+    long backfill keeps its progress.  Rows of repeated keys go to
+    ``<table>__quarantine`` with the version of their file.  Per-file
+    validation comes back in ``details['validation']``.
     """
-    schema_fields = [S.FILE_NAME, *S.CLEAN_COLUMNS]
     table.create_if_absent(T.StructType([T.StructField(S.FILE_NAME, T.StringType())]
                                         + list(S.CLEAN_REPORT_SCHEMA.fields)))
     loaded = table.history().select(F.col("label").alias(S.FILE_NAME))
     pending = (drops.select(S.FILE_NAME, S.FILE_TIME).distinct()
                .join(loaded, S.FILE_NAME, "left_anti"))
     # One short row per pending file: file metadata, not report rows.
-    files = sorted((r[S.FILE_TIME], r[S.FILE_NAME]) for r in pending.collect())
-    if not files:
-        return LoadResult(details={"versions": []})
-    labels = {i + 1: name for i, (_, name) in enumerate(files)}
+    files = [name for _, name in sorted((r[S.FILE_TIME], r[S.FILE_NAME])
+                                        for r in pending.collect())]
+    step = files_per_job or max(len(files), 1)
+    versions, validations = [], []
+    for first in range(0, len(files), step):
+        chunk_versions, validation = _load_drop_chunk(spark, drops, table, as_of,
+                                                      files[first:first + step])
+        versions += chunk_versions
+        validations.append(validation)
+    validation = validations[0] if validations else None
+    for more in validations[1:]:
+        validation = validation.unionByName(more)
+    return LoadResult(details={"versions": versions, "validation": validation,
+                               "quarantine_table": table.quarantine_name})
+
+
+def _load_drop_chunk(spark: SparkSession, drops: DataFrame, table: VersionedTable,
+                     as_of: dt.date, files: list[str]) -> tuple[list[int], DataFrame]:
+    schema_fields = [S.FILE_NAME, *S.CLEAN_COLUMNS]
+    labels = {i + 1: name for i, name in enumerate(files)}
     ranked = spark.createDataFrame([(name, rel) for rel, name in labels.items()],
                                    f"{S.FILE_NAME} string, _load long")
     rows = drops.join(ranked, S.FILE_NAME)
@@ -166,8 +183,7 @@ def upsert_drop_files(spark: SparkSession, drops: DataFrame, table: VersionedTab
         F.count(F.lit(1)).alias("n_rows"),
         *[F.count_if(F.col(c) < 0).alias(f"negative_{c}") for c in S.NON_NEGATIVE_MEASURES],
         F.count_if(outside).alias("out_of_range"))
-    return LoadResult(details={"versions": versions, "validation": validation,
-                               "quarantine_table": table.quarantine_name})
+    return versions, validation
 
 
 def etl_encrypted_parquet(spark: SparkSession, raw: DataFrame, base: str, name: str,

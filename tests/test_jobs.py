@@ -49,7 +49,10 @@ def test_drop_files_resume_skips_loaded_files(spark, tables_dir):
     assert len(result.details["versions"]) == len(names) - len(names) // 2
     whole = VersionedTable(spark, "u", keys=["location_key", "date"], database=db)
     etl.upsert_drop_files(spark, drops, whole, AS_OF)
-    assert _rows(resumed.read()) == _rows(whole.read())
+    chunked = VersionedTable(spark, "c", keys=["location_key", "date"], database=db)
+    result = etl.upsert_drop_files(spark, drops, chunked, AS_OF, files_per_job=100)
+    assert result.details["versions"] == list(range(1, len(names) + 1))
+    assert _rows(resumed.read()) == _rows(whole.read()) == _rows(chunked.read())
     assert resumed.latest_version() == whole.latest_version() == len(names)
 
 
