@@ -4,6 +4,8 @@ plain Python statement of the same rules."""
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from panelspark import schema as S
 from panelspark.session import fresh_database, scratch_dir
 from panelspark.streaming import reports as R
@@ -149,3 +151,28 @@ def test_watermark_dedup_bounds_state_and_discards_very_late_rows(spark):
                           ("2", d(2021, 5, 1), "A", 6), ("3", d(2021, 2, 20), "B", 9),
                           ("3", d(2021, 4, 20), "A", 7), ("4", d(2021, 4, 10), "C", 4)],
                          key=repr)
+
+
+def test_stream_totals_equal_batch_totals_for_date_ordered_files(spark):
+    from panelspark.operators.transform import clean_transform
+    # Report rows made up for the test: two locations over six days, with a repeat.
+    days = [f"2021-01-0{d}" for d in range(1, 7)]
+    lines = [(i + 1, day, loc, (i * 7) % 13 - 2, i % 3, 10)
+             for i, (day, loc) in enumerate((d, l) for d in days for l in ("A", "B"))]
+    lines.append((99, "2021-01-02", "A", lines[2][3], lines[2][4], 10))
+    files = [(f"feed00/reports_{k}.csv", 10 * (k + 1),
+              [ln for ln in lines if ln[1] in days[2 * k:2 * k + 2]]) for k in range(3)]
+    base = scratch_dir(spark, "stream-test")
+    folder = os.path.join(base, "drops")
+    _stage(folder, files)
+    table = f"`{fresh_database(spark, 'stream_vs_batch')}`.`reports`"
+    R.ingest_to_table(spark, folder, table, os.path.join(base, "ckpt")).awaitTermination()
+    streamed = spark.table(table)
+    assert streamed.where("is_late").count() == 0
+    batch = clean_transform(R.clean_stream(spark.read.schema(S.RAW_REPORT_SCHEMA)
+                                           .option("header", True).option("recursiveFileLookup", True)
+                                           .csv(folder).withColumn("file_time", F.current_timestamp())
+                                           .withColumn("file_name", F.lit("x"))))
+    key = ["location_key", "date", "new_confirmed", "total_cases", "mortality_rate"]
+    assert sorted(map(tuple, streamed.select(*key).collect())) == \
+        sorted(map(tuple, batch.select(*key).collect()))
