@@ -24,7 +24,7 @@ from panelspark.operators.merge import MERGE_KEYS, split_repeated
 from panelspark.operators.protect import encrypt_columns
 from panelspark.operators.quality import EPOCH_START
 from panelspark.operators.transform import clean_transform
-from panelspark.session import materialize
+from panelspark.session import materialized
 from panelspark.sources.files import write_parquet_dated
 from panelspark.sources.tables import overwrite_table
 from panelspark.sources.versioned import VersionedTable
@@ -111,12 +111,12 @@ def etl_upsert(spark: SparkSession, raw: DataFrame, table: VersionedTable, as_of
     cleaned, transformed = observe_validation(clean_transform(raw), as_of)
     # Materialised once in the shared checkpoint folder: both the merge and the
     # quarantine read it, instead of each recomputing the transform.
-    source = materialize(cleaned, "upsert-source")
-    mergeable, quarantined = split_repeated(source, MERGE_KEYS)
-    version = table.commit(mergeable, "merge", label)
-    quarantine = table.quarantine_name
-    (quarantined.withColumn("_version", F.lit(version).cast("long"))
-     .write.mode("append").format("parquet").saveAsTable(quarantine))
+    with materialized(cleaned, "upsert-source") as source:
+        mergeable, quarantined = split_repeated(source, MERGE_KEYS)
+        version = table.commit(mergeable, "merge", label)
+        quarantine = table.quarantine_name
+        (quarantined.withColumn("_version", F.lit(version).cast("long"))
+         .write.mode("append").format("parquet").saveAsTable(quarantine))
     metrics = transformed.get
     result = LoadResult(stages={"transformed": int(metrics["n_rows"])},
                         details={"version": version, "quarantine_table": quarantine})
@@ -169,20 +169,24 @@ def _load_drop_chunk(spark: SparkSession, drops: DataFrame, table: VersionedTabl
                                    f"{S.FILE_NAME} string, _load long")
     rows = drops.join(ranked, S.FILE_NAME)
     cleaned = clean_transform(rows, batch_columns=[S.FILE_NAME, "_load"])
-    source = materialize(cleaned, "drop-files-source")
-    mergeable, quarantined = split_repeated(source, ["_load", *MERGE_KEYS])
-    base = table.latest_version()
-    versions = table.commit_many(mergeable.select(*schema_fields, "_load"), "_load", "merge",
-                                 labels)
-    (quarantined.withColumn("_version", (F.col("_load") + F.lit(base)).cast("long"))
-     .select(*schema_fields, "_version")
-     .write.mode("append").format("parquet").saveAsTable(table.quarantine_name))
     day = F.col(S.DATE)
     outside = day.isNotNull() & ((day < F.lit(EPOCH_START)) | (day > F.lit(as_of)))
-    validation = source.groupBy(S.FILE_NAME).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        *[F.count_if(F.col(c) < 0).alias(f"negative_{c}") for c in S.NON_NEGATIVE_MEASURES],
-        F.count_if(outside).alias("out_of_range"))
+    with materialized(cleaned, "drop-files-source") as source:
+        mergeable, quarantined = split_repeated(source, ["_load", *MERGE_KEYS])
+        base = table.latest_version()
+        versions = table.commit_many(mergeable.select(*schema_fields, "_load"), "_load",
+                                     "merge", labels)
+        (quarantined.withColumn("_version", (F.col("_load") + F.lit(base)).cast("long"))
+         .select(*schema_fields, "_version")
+         .write.mode("append").format("parquet").saveAsTable(table.quarantine_name))
+        # One row per file of the chunk: kept as a small local result, since the
+        # materialised source goes away with this block.
+        per_file = source.groupBy(S.FILE_NAME).agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            *[F.count_if(F.col(c) < 0).alias(f"negative_{c}")
+              for c in S.NON_NEGATIVE_MEASURES],
+            F.count_if(outside).alias("out_of_range"))
+        validation = spark.createDataFrame(per_file.collect(), per_file.schema)
     return versions, validation
 
 

@@ -88,3 +88,24 @@ def session_setting(spark: SparkSession, key: str, value: str | None):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, previous)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created, through the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(
+        hadoop_path, True)
+
+
+@contextmanager
+def materialized(df, purpose: str):
+    """Like :func:`materialize`, for use in a ``with`` block; the folder it wrote
+    is deleted when the block ends, so nothing read from it may outlive the block."""
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        _delete(spark, path)

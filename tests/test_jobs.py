@@ -27,8 +27,17 @@ def test_full_refresh_replaces_rows_and_counts_stages(spark, tables_dir):
     assert first.date_range.first().n_violations > 0
 
 
+def _staged_sources(spark):
+    import os
+    from panelspark.session import checkpoint_root
+    root = checkpoint_root(spark).removeprefix("file:")
+    return {d for d in os.listdir(root) if d.startswith("upsert-source-")}
+
+
 def test_upsert_versions_and_rerun(spark, tables_dir):
+    before = _staged_sources(spark)
     table = loads.upserted_table(spark, tables_dir)
+    assert _staged_sources(spark) == before
     counts = {r.version: r.n_rows for r in table.version_counts().collect()}
     assert counts[0] == 0
     assert counts[1] == read_table(spark, tables_dir, "stored_reports").count()
