@@ -54,6 +54,9 @@ def main(argv: list[str] | None = None) -> int:
     ingest.add_argument("table")
     ingest.add_argument("checkpoint")
     ingest.add_argument("--state-partitions", type=int)
+    ingest.add_argument("--files-per-batch", type=int, default=1,
+                        help="drop files per micro-batch (1 keeps first-file attribution)")
+    ingest.add_argument("--watermark", help="event-time delay bounding repeat state, e.g. '30 days'")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -68,7 +71,9 @@ def main(argv: list[str] | None = None) -> int:
             result.show(args.show, truncate=False)
     else:
         ingest_to_table(spark, args.folder, args.table, args.checkpoint,
-                        state_partitions=args.state_partitions).awaitTermination()
+                        state_partitions=args.state_partitions,
+                        files_per_batch=args.files_per_batch,
+                        watermark_delay=args.watermark).awaitTermination()
     return 0
 
 

@@ -163,9 +163,11 @@ def to_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
 
 
 def ingest_to_table(spark: SparkSession, folder: str, table: str, checkpoint: str,
-                    state_partitions: int | None = None) -> StreamingQuery:
+                    state_partitions: int | None = None, files_per_batch: int | None = 1,
+                    watermark_delay: str | None = None) -> StreamingQuery:
     """Drop files → clean → drop repeats → running totals → append to ``table``."""
-    kept = dedup_stream(clean_stream(read_drops(spark, folder)))
+    drops = read_drops(spark, folder, files_per_batch=files_per_batch)
+    kept = dedup_stream(clean_stream(drops), watermark_delay=watermark_delay)
     return to_table(with_running_totals(kept), table, checkpoint,
                     state_partitions=state_partitions)
 
