@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run a job over a folder of report tables")
     run.add_argument("job")
     run.add_argument("tables_dir")
-    run.add_argument("--output", help="write the result here as Parquet (replacing it)")
+    run.add_argument("--output", help="write the result here as Parquet (must not exist)")
     run.add_argument("--show", type=int, default=20, help="rows to show without --output")
     ingest = sub.add_parser("ingest", help="stream drop files into a table")
     ingest.add_argument("folder")
@@ -66,7 +66,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "run":
         result = jobs()[args.job](spark, args.tables_dir)
         if args.output:
-            result.write.mode("overwrite").parquet(args.output)
+            result.write.mode("errorifexists").parquet(args.output)
         else:
             result.show(args.show, truncate=False)
     else:
