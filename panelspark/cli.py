@@ -57,6 +57,8 @@ def main(argv: list[str] | None = None) -> int:
     ingest.add_argument("--files-per-batch", type=int, default=1,
                         help="drop files per micro-batch (1 keeps first-file attribution)")
     ingest.add_argument("--watermark", help="event-time delay bounding repeat state, e.g. '30 days'")
+    ingest.add_argument("--every", help="keep running, starting a micro-batch this often, "
+                                        "e.g. '1 minute' (default: drain the folder and stop)")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -73,7 +75,9 @@ def main(argv: list[str] | None = None) -> int:
         ingest_to_table(spark, args.folder, args.table, args.checkpoint,
                         state_partitions=args.state_partitions,
                         files_per_batch=args.files_per_batch,
-                        watermark_delay=args.watermark).awaitTermination()
+                        watermark_delay=args.watermark,
+                        trigger={"processingTime": args.every} if args.every else None
+                        ).awaitTermination()
     return 0
 
 

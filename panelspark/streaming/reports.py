@@ -134,42 +134,47 @@ def _start(writer, spark: SparkSession, state_partitions: int | None, start):
         return start(writer)
 
 
+DRAIN = {"availableNow": True}
+
+
 def to_table(stream: DataFrame, table: str, checkpoint: str, output_mode: str = "append",
-             state_partitions: int | None = None) -> StreamingQuery:
-    """Append a stream to the named table, with its own checkpoint; drains what is there.
+             state_partitions: int | None = None, trigger: dict | None = None
+             ) -> StreamingQuery:
+    """Append a stream to the named table, with its own checkpoint.
 
-    Uses the available-now trigger: every file present when the query starts
-    is processed, then the query stops.  Run it again later (or use a
-    processing-time trigger) to pick up files that arrive afterwards.
+    By default (``trigger`` None) every file present when the query starts is
+    processed and the query stops; run it again later to pick up new files.
+    Pass e.g. ``{"processingTime": "1 minute"}`` to keep it running.
     ``state_partitions`` sizes the state of stateful steps on first start
     (default: the session's shuffle partitions); a restart keeps the
     checkpoint's number.
     """
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
-              .trigger(availableNow=True))
+              .trigger(**(trigger or DRAIN)))
     return _start(writer, stream.sparkSession, state_partitions, lambda w: w.toTable(table))
 
 
 def to_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-               output_mode: str = "append", state_partitions: int | None = None
-               ) -> StreamingQuery:
-    """Hand each micro-batch to ``handler(batch_df, batch_id)``; drains what is there."""
+               output_mode: str = "append", state_partitions: int | None = None,
+               trigger: dict | None = None) -> StreamingQuery:
+    """Hand each micro-batch to ``handler(batch_df, batch_id)``; triggers as :func:`to_table`."""
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
               .foreachBatch(handler)
-              .trigger(availableNow=True))
+              .trigger(**(trigger or DRAIN)))
     return _start(writer, stream.sparkSession, state_partitions, lambda w: w.start())
 
 
 def ingest_to_table(spark: SparkSession, folder: str, table: str, checkpoint: str,
                     state_partitions: int | None = None, files_per_batch: int | None = 1,
-                    watermark_delay: str | None = None) -> StreamingQuery:
+                    watermark_delay: str | None = None, trigger: dict | None = None
+                    ) -> StreamingQuery:
     """Drop files → clean → drop repeats → running totals → append to ``table``."""
     drops = read_drops(spark, folder, files_per_batch=files_per_batch)
     kept = dedup_stream(clean_stream(drops), watermark_delay=watermark_delay)
     return to_table(with_running_totals(kept), table, checkpoint,
-                    state_partitions=state_partitions)
+                    state_partitions=state_partitions, trigger=trigger)
 
 
 def replace_path(path: str) -> Callable[[DataFrame, int], None]:

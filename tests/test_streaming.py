@@ -176,3 +176,20 @@ def test_stream_totals_equal_batch_totals_for_date_ordered_files(spark):
     key = ["location_key", "date", "new_confirmed", "total_cases", "mortality_rate"]
     assert sorted(map(tuple, streamed.select(*key).collect())) == \
         sorted(map(tuple, batch.select(*key).collect()))
+
+
+def test_long_running_trigger_processes_new_files(spark):
+    base = scratch_dir(spark, "stream-test")
+    folder = os.path.join(base, "drops")
+    _stage(folder, FILES[:1])
+    table = f"`{fresh_database(spark, 'stream_every')}`.`rows`"
+    cleaned = R.clean_stream(R.read_drops(spark, folder, files_per_batch=None))
+    query = R.to_table(cleaned, table, os.path.join(base, "ckpt"),
+                       trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        _stage(folder, FILES[1:])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.table(table).count() == sum(len(lines) for _, _, lines in FILES)
