@@ -41,6 +41,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run it; returns the exit status."""
     parser = argparse.ArgumentParser(prog="panelspark")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

@@ -14,6 +14,7 @@ RAW = "daily_reports"
 
 
 def stored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored report table of ``tables_dir``."""
     return read_table(spark, tables_dir, STORED)
 
 

@@ -17,6 +17,7 @@ STORED = "stored_reports"
 
 
 def raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw daily report table of ``tables_dir``."""
     return read_table(spark, tables_dir, RAW)
 
 

@@ -13,6 +13,7 @@ def _writer(df: DataFrame, location: str | None, fmt: str = "parquet"):
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether the catalog has a table or view called ``name``."""
     return spark.catalog.tableExists(name)
 
 
@@ -44,6 +45,7 @@ def create_table_if_absent(spark: SparkSession, name: str, schema,
 
 
 def read_named(spark: SparkSession, name: str) -> DataFrame:
+    """Read the named table."""
     return spark.table(name)
 
 
