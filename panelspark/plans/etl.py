@@ -105,7 +105,8 @@ def etl_upsert(spark: SparkSession, raw: DataFrame, table: VersionedTable, as_of
     Totals and rates come from ``raw`` alone, so ``raw`` must hold the full
     history of the locations it mentions.  Source rows whose non-NULL key
     repeats are quarantined into ``<table>__quarantine`` instead of merged.
-    Earlier versions stay readable.
+    Earlier versions stay readable; the row count of version 0 is read back
+    and reported in ``details['version_0_rows']``.
     """
     table.create_if_absent(S.CLEAN_REPORT_SCHEMA)
     cleaned, transformed = observe_validation(clean_transform(raw), as_of)
@@ -118,8 +119,11 @@ def etl_upsert(spark: SparkSession, raw: DataFrame, table: VersionedTable, as_of
         (quarantined.withColumn("_version", F.lit(version).cast("long"))
          .write.mode("append").format("parquet").saveAsTable(quarantine))
     metrics = transformed.get
+    # Read the created version back: it must still be the empty table.
+    first_version_rows = table.read(0).count()
     result = LoadResult(stages={"transformed": int(metrics["n_rows"])},
-                        details={"version": version, "quarantine_table": quarantine})
+                        details={"version": version, "quarantine_table": quarantine,
+                                 "version_0_rows": first_version_rows})
     result.non_negative, result.date_range = validation_reports(spark, metrics)
     return result
 

@@ -45,6 +45,8 @@ def test_upsert_versions_and_rerun(spark, tables_dir):
     assert merged == _rows(loads.merge_upsert(spark, tables_dir))
     quarantine = spark.table(table.quarantine_name)
     assert quarantine.count() > 0
+    again = etl.etl_upsert(spark, read_table(spark, tables_dir, "daily_reports"), table, AS_OF)
+    assert again.details["version_0_rows"] == 0 and again.details["version"] == 3
 
 
 def test_drop_files_resume_skips_loaded_files(spark, tables_dir):
