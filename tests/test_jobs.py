@@ -106,3 +106,12 @@ def test_drop_files_quarantine_and_last_file_wins(spark):
                   for r in spark.table(table.quarantine_name).collect())
     assert held == [("B", 1, 1), ("B", 2, 1)]
     assert etl.upsert_drop_files(spark, drops, table, AS_OF).details["versions"] == []
+
+
+def test_layered_rerun_replaces_every_layer(spark, tables_dir):
+    raw = read_table(spark, tables_dir, "daily_reports")
+    db = fresh_database(spark, "layers_rerun")
+    first = sorted(map(tuple, etl.etl_layered(spark, raw, db).collect()))
+    second = sorted(map(tuple, etl.etl_layered(spark, raw, db).collect()))
+    assert first == second
+    assert spark.table(f"`{db}`.`bronze_reports`").count() == raw.count()
