@@ -54,3 +54,12 @@ def test_correlations_take_one_pruned_pass(spark, tables_dir):
     assert plan.count("HashAggregate") == 2
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "country_name" not in read_schema and "new_confirmed" in read_schema
+
+
+def test_merge_reads_its_inputs_a_bounded_number_of_times(spark, tables_dir):
+    from panelspark.plans import loads
+    df = loads.merge_upsert(spark, tables_dir)
+    df.collect()
+    final = _plan(df).split("Initial Plan")[0]
+    # target: complete-key and NULL-key rows; source: key counts and rows.
+    assert final.count("FileScan parquet") <= 4
