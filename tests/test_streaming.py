@@ -193,3 +193,17 @@ def test_long_running_trigger_processes_new_files(spark):
     finally:
         query.stop()
     assert spark.table(table).count() == sum(len(lines) for _, _, lines in FILES)
+
+
+def test_drop_file_with_wrong_header_fails_the_stream(spark):
+    import pytest
+    base = scratch_dir(spark, "stream-test")
+    folder = os.path.join(base, "drops")
+    os.makedirs(os.path.join(folder, "feed00"))
+    with open(os.path.join(folder, "feed00", "reports_1.csv"), "w", encoding="utf-8") as f:
+        f.write(HEADER.replace("new_confirmed", "new_cases") + "\n")
+        f.write("1,2021-01-01,A,X,5,0,,10" + BLANK + "\n")
+    table = f"`{fresh_database(spark, 'stream_bad_header')}`.`rows`"
+    query = R.to_table(R.read_drops(spark, folder), table, os.path.join(base, "ckpt"))
+    with pytest.raises(Exception):
+        query.awaitTermination()
