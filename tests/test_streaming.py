@@ -207,3 +207,21 @@ def test_drop_file_with_wrong_header_fails_the_stream(spark):
     query = R.to_table(R.read_drops(spark, folder), table, os.path.join(base, "ckpt"))
     with pytest.raises(Exception):
         query.awaitTermination()
+
+
+def test_file_counts_follow_the_running_rows(spark):
+    base = scratch_dir(spark, "stream-test")
+    folder = os.path.join(base, "drops")
+    _stage(folder, FILES)
+    audit = os.path.join(base, "audit")
+    R.to_batches(R.read_drops(spark, folder, files_per_batch=None), R.file_audit_handler(audit),
+                 os.path.join(base, "ckpt-audit")).awaitTermination()
+    table = f"`{fresh_database(spark, 'stream_counts')}`.`rows`"
+    R.ingest_to_table(spark, folder, table, os.path.join(base, "ckpt")).awaitTermination()
+    got = {r.file_name: (r.n_rows, r.n_kept, r.n_late)
+           for r in R.file_counts(spark, audit, spark.table(table)).collect()}
+    expected = {}
+    for name, _, lines in FILES:
+        kept = [row for row in _expected() if row[0] == name]
+        expected[name] = (len(lines), len(kept), sum(1 for row in kept if row[6]))
+    assert got == expected
