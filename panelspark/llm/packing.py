@@ -194,7 +194,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         [(length, 1 + rows // GROUP_ROWS) for length, rows in counts.items()] or [(0, 1)],
         "length long, groups long")
     dealt = (pieces.join(groups, "length")
-             .withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), "groups")).drop("groups"))
+             .withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), "groups")).drop("groups")
+             .repartition("length", "_group"))  # else Spark deals them by length alone
     sizes = dealt.groupBy("length", "_group").agg(F.count("*").alias("_rows"))
     before = sizes.select("length", "_group", F.coalesce(
         F.sum("_rows").over(Window.partitionBy("length").orderBy("_group")
