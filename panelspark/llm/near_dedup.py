@@ -11,9 +11,10 @@ form a class.
 How often a passage repeats must not hide a near copy, so every other hash function
 passes over repeats, as the alignment does.
 
-Work stays linear in a large group: equal texts are one node from the start, and nodes
-that share an entry are first compared with one of them only.  Other pairs are
-compared only while the links found so far leave them in different classes.
+Large groups are not compared pair by pair: equal texts are one node from the start, and
+nodes that share an entry are first compared with one of them only, the one with the
+least wording of its own.  Other pairs are compared only if the links found so far
+leave them in different classes, and if enough of their shingles occur elsewhere.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.llm.text import Words, blocks, mixed
@@ -35,6 +36,8 @@ SHINGLE, SIMILARITY, ALIGNED = 5, 0.8, 0.9
 SKETCHES, SAMPLE = 24, 4
 #: Shorter texts also get entries of 2: few shingles make 4 common ones unlikely.
 SHORT, SHORT_SAMPLE = 80, 2
+#: Up to this many texts that share an entry are compared without counting shingles first.
+FEW = 32
 _BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -165,6 +168,15 @@ def _with_content(batches):
             [pa.array([c.tobytes() for c in content], pa.binary()), block.column("text")], ["content", "text"])
 
 
+def _explode(batches):
+    for block in blocks(batches, "text"):
+        once = Shingles(block.column("text")).once()
+        of = np.repeat(np.arange(len(once)), [len(x) for x in once])
+        yield pa.RecordBatch.from_arrays(
+            [block.column("content").take(pa.array(of)), pa.array(np.concatenate(once).view(np.int64))],
+            ["content", "shingle"])
+
+
 def _linked(batches):
     for block in blocks(batches, "one_text"):
         one, other = Shingles(block.column("one_text")), Shingles(block.column("other_text"))
@@ -172,17 +184,36 @@ def _linked(batches):
         yield block.select(["one", "other"]).filter(pa.array(linked, pa.bool_()))
 
 
+def _texts(some: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``content`` and ``text`` of some nodes, and perhaps of others whose documents share an id with them."""
+    needed = nodes.join(some, "content", "left_semi").select("doc_id")
+    return (docs.join(needed, docs["doc_id"].eqNullSafe(needed["doc_id"]), "left_semi").select("text")
+            .mapInArrow(_with_content, "content binary, text string"))
+
+
 def verified_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs of nodes (``one``, ``other``) whose texts align, found by reading the texts again."""
-    ends = pairs.select(F.explode(F.array("one", "other")).alias("content")).distinct()
-    needed = nodes.join(ends, "content", "left_semi").select("doc_id")
-    texts = (docs.join(needed, docs["doc_id"].eqNullSafe(needed["doc_id"]), "left_semi").select("text")
-             .mapInArrow(_with_content, "content binary, text string"))
+    texts = _texts(pairs.select(F.explode(F.array("one", "other")).alias("content")).distinct(), nodes, docs)
     named = lambda side: texts.select(F.col("content").alias(side), F.col("text").alias(f"{side}_text"))
     return (pairs.join(named("one"), "one").join(named("other"), "other")
             .select("one", "other", "one_text", "other_text").mapInArrow(_linked, "one binary, other binary"))
 
 
+def shingles_in_common(some: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """For each of some nodes (``content``), how many of its shingles another of them holds too."""
+    held = _texts(some, nodes, docs).mapInArrow(_explode, "content binary, shingle long").distinct()
+    several = held.groupBy("shingle").agg(F.count("*").alias("_n")).where("_n > 1")
+    return (held.join(several, "shingle", "left").groupBy("content")
+            .agg(F.count("_n").alias("common")).join(some, "content", "left_semi"))
+
+
+def may_be_alike() -> Column:
+    """Whether nodes ``a`` and ``b`` have enough shingles that occur elsewhere: what they share
+    is at most the smaller number of those, which rules out most pairs of a large group."""
+    needed = SIMILARITY / (1 + SIMILARITY) * (F.col("a.shingles") + F.col("b.shingles"))
+    return F.least("a.common", "b.common") >= needed - 1e-6
+
+
 def classes(links: DataFrame) -> DataFrame:
     """Connected components: for each linked ``node`` the smallest node it is joined with."""
     both = links.select(F.explode(F.array(F.struct(F.col("one").alias("node"), F.col("other").alias("near")),
@@ -220,23 +251,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles"),
                   F.first("entries").alias("entries")).checkpoint())
     places = nodes.select("content", "shingles", F.explode("entries").alias("entry"))
-    shared = (places.groupBy("entry").agg(F.min("content").alias("leader"), F.max("content").alias("_last"))
-              .where("leader != _last").drop("_last"))
+    shared = places.groupBy("entry").agg(F.count("*").alias("size")).where("size > 1")
     places = places.join(shared, "entry").checkpoint()
-    first = places.where("content != leader").select(F.col("leader").alias("one"), F.col("content").alias("other"))
-    first = first.distinct().checkpoint()
+    crowd = places.where(F.col("size") > FEW).select("content").distinct()
+    places = (places.join(shingles_in_common(crowd, nodes, docs), "content", "left")
+              .withColumn("common", F.coalesce("common", "shingles")).checkpoint())
+    # The text with the smallest share of its own wording is the likeliest to link the others.
+    leaders = places.groupBy("entry").agg(F.max(F.struct(
+        (F.col("common") / F.col("shingles")).alias("share"), "content", "shingles", "common")).alias("b"))
+    first = (places.alias("a").join(leaders, "entry").where("a.content != b.content").where(may_be_alike())
+             .select(F.least("a.content", "b.content").alias("one"), F.greatest("a.content", "b.content").alias("other"))
+             .distinct().checkpoint())
     links = verified_links(first, nodes, docs).checkpoint()
     labels = classes(links)
 
     # What still lies in different classes, though it shares an entry, is compared pair by pair.
     labelled = places.join(labels.withColumnRenamed("node", "content"), "content", "left").select(
-        "entry", "content", "shingles", F.coalesce("label", "content").alias("label"))
+        "entry", "content", "shingles", "common", F.coalesce("label", "content").alias("label"))
     split = labelled.groupBy("entry").agg(F.min("label").alias("_a"), F.max("label").alias("_b"), F.count("*").alias("_n"))
     open_places = labelled.join(split.where("_a != _b and _n > 2").select("entry"), "entry").checkpoint()
     one, other = open_places.alias("a"), open_places.alias("b")
     rest = (one.join(other, "entry")
             .where("a.content < b.content and a.label != b.label")
-            .where(F.least("a.shingles", "b.shingles") >= SIMILARITY * F.greatest("a.shingles", "b.shingles"))
+            .where(may_be_alike())
             .select(F.col("a.content").alias("one"), F.col("b.content").alias("other")).distinct()
             .join(first, ["one", "other"], "left_anti").checkpoint())
     if not rest.isEmpty():
