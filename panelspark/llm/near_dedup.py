@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from panelspark.llm.text import Words, blocks, mixed
 from panelspark.llm.selection import text_key
-from panelspark.session import checkpoint_root
+from panelspark.session import checkpoint_root, session_setting
 
 SHINGLE, SIMILARITY, ALIGNED = 5, 0.8, 0.9
 #: 24 entries of 4 shingles find a pair of similarity 0.8 with a chance of 0.99999, and
@@ -192,11 +192,14 @@ def _texts(some: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def verified_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs of nodes (``one``, ``other``) whose texts align, found by reading the texts again."""
+    """The pairs of nodes (``one``, ``other``) whose texts align, found by reading the texts again.
+    Pairs hold two whole texts, so few are handed to Python at once."""
     texts = _texts(pairs.select(F.explode(F.array("one", "other")).alias("content")).distinct(), nodes, docs)
     named = lambda side: texts.select(F.col("content").alias(side), F.col("text").alias(f"{side}_text"))
-    return (pairs.join(named("one"), "one").join(named("other"), "other")
-            .select("one", "other", "one_text", "other_text").mapInArrow(_linked, "one binary, other binary"))
+    linked = (pairs.join(named("one"), "one").join(named("other"), "other")
+              .select("one", "other", "one_text", "other_text").mapInArrow(_linked, "one binary, other binary"))
+    with session_setting(docs.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", "256"):
+        return linked.checkpoint()
 
 
 def shingles_in_common(some: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -262,22 +265,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = (places.alias("a").join(leaders, "entry").where("a.content != b.content").where(may_be_alike())
              .select(F.least("a.content", "b.content").alias("one"), F.greatest("a.content", "b.content").alias("other"))
              .distinct().checkpoint())
-    links = verified_links(first, nodes, docs).checkpoint()
+    links = verified_links(first, nodes, docs)
     labels = classes(links)
 
     # What still lies in different classes, though it shares an entry, is compared pair by pair.
     labelled = places.join(labels.withColumnRenamed("node", "content"), "content", "left").select(
         "entry", "content", "shingles", "common", F.coalesce("label", "content").alias("label"))
     split = labelled.groupBy("entry").agg(F.min("label").alias("_a"), F.max("label").alias("_b"), F.count("*").alias("_n"))
-    open_places = labelled.join(split.where("_a != _b and _n > 2").select("entry"), "entry").checkpoint()
+    open_places = (labelled.join(split.where("_a != _b and _n > 2").select("entry"), "entry")
+                   .join(nodes.select("content", "entries"), "content").checkpoint())
     one, other = open_places.alias("a"), open_places.alias("b")
     rest = (one.join(other, "entry")
             .where("a.content < b.content and a.label != b.label")
             .where(may_be_alike())
-            .select(F.col("a.content").alias("one"), F.col("b.content").alias("other")).distinct()
+            .where(F.col("entry") == F.array_min(F.array_intersect("a.entries", "b.entries")))  # each pair once
+            .select(F.col("a.content").alias("one"), F.col("b.content").alias("other"))
             .join(first, ["one", "other"], "left_anti").checkpoint())
     if not rest.isEmpty():
-        more = verified_links(rest, nodes, docs).checkpoint()
+        more = verified_links(rest, nodes, docs)
         if not more.isEmpty():
             labels = classes(links.union(more))
 
