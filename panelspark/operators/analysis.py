@@ -108,10 +108,11 @@ def weekly_country_trend(df: DataFrame) -> DataFrame:
 def pearson(x: Column, y: Column) -> Column:
     """Pearson correlation with NULL for zero variance or fewer than two rows.
 
-    Spark's ``corr`` raises on a constant column in ANSI mode, so the ratio is
-    taken with ``try_divide``.
+    A constant column is told by its bounds: merging partial variances can leave a
+    tiny remainder.  ``try_divide`` keeps ANSI mode from raising.
     """
-    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
 def _zero_filled(name: str) -> Column:

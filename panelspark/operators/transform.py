@@ -17,6 +17,11 @@ from panelspark.operators.clean import clean_rows
 from panelspark.operators.totals import add_rates, running_total_by_day
 
 
+def clean_distinct(df: DataFrame, batch_columns: Sequence[str] = ()) -> DataFrame:
+    """The cleaned, deduplicated report rows without totals and rates, for jobs that need neither."""
+    return clean_rows(df.select(*batch_columns, *S.REPORT_COLUMNS)).dropDuplicates()
+
+
 def clean_transform(df: DataFrame, batch_columns: Sequence[str] = ()) -> DataFrame:
     """Clean raw report rows and derive ``total_cases``, ``mortality_rate`` and
     ``test_positivity_rate`` per row.
@@ -32,9 +37,7 @@ def clean_transform(df: DataFrame, batch_columns: Sequence[str] = ()) -> DataFra
     Row order and repeated input rows do not change the result.
     """
     batch = list(batch_columns)
-    cleaned = clean_rows(df.select(*batch, *S.REPORT_COLUMNS))
-    distinct = cleaned.dropDuplicates()
-    totalled = running_total_by_day(distinct, keys=[*batch, S.LOCATION], day=S.DATE,
+    totalled = running_total_by_day(clean_distinct(df, batch), keys=[*batch, S.LOCATION], day=S.DATE,
                                      value=S.NEW_CONFIRMED, out=S.TOTAL_CASES)
     return add_rates(totalled).select(*batch, *S.CLEAN_COLUMNS)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.operators import analysis as A
-from panelspark.operators.transform import CLEAN_TRANSFORM_SQL, clean_transform
+from panelspark.operators.transform import clean_distinct, CLEAN_TRANSFORM_SQL, clean_transform
 from panelspark.sources.files import read_table
 from panelspark.sources.tables import sql_over_view as run_sql
 
@@ -75,7 +75,7 @@ def top_mortality_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_global_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the raw reports, then worldwide new cases and deaths per day."""
-    return A.daily_global(cleaned(spark, tables_dir))
+    return A.daily_global(clean_distinct(read_table(spark, tables_dir, RAW)))
 
 
 def sql_over_view(spark: SparkSession, tables_dir: str) -> DataFrame:

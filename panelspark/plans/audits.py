@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelspark.functions.dates import parse_day
 from panelspark.operators import audit
 from panelspark.operators.clean import PARSE_DAY_SQL_TEMPLATE
-from panelspark.operators.transform import clean_transform, clean_transform_sql
+from panelspark.operators.transform import clean_distinct, clean_transform_sql
 from panelspark.plans.etl import stored_as_days
 from panelspark.sources.files import read_table
 
@@ -23,13 +23,13 @@ def stored_metric_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def location_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per location of the cleaned daily reports: span, days reported and days missing."""
-    return audit.location_coverage(clean_transform(read_table(spark, tables_dir,
+    return audit.location_coverage(clean_distinct(read_table(spark, tables_dir,
                                                               "daily_reports")))
 
 
 def reconcile_stored_with_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Location-days whose stored counts differ from the cleaned daily reports."""
-    cleaned = clean_transform(read_table(spark, tables_dir, "daily_reports"))
+    cleaned = clean_distinct(read_table(spark, tables_dir, "daily_reports"))
     return audit.reconcile_keys(_stored_days(spark, tables_dir), cleaned)
 
 

@@ -10,7 +10,7 @@ from panelspark import schema as S
 from panelspark.functions.dates import parse_day
 from panelspark.operators import quality as Q
 from panelspark.operators.clean import PARSE_DAY_SQL_TEMPLATE
-from panelspark.operators.transform import CLEAN_TRANSFORM_SQL, clean_transform
+from panelspark.operators.transform import clean_distinct, CLEAN_TRANSFORM_SQL, clean_transform
 from panelspark.sources.files import read_table
 
 # Latest acceptable report day for the date-range check.
@@ -48,7 +48,7 @@ def validate_non_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned report days outside 2020-01-01 .. 2025-01-01."""
-    return Q.validate_date_range(_cleaned(spark, tables_dir), as_of=AS_OF)
+    return Q.validate_date_range(clean_distinct(_raw(spark, tables_dir)), as_of=AS_OF)
 
 
 def clean_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def negative_value_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Location-day keys repeated among the cleaned rows."""
-    return Q.merge_key_check(_cleaned(spark, tables_dir))
+    return Q.merge_key_check(clean_distinct(_raw(spark, tables_dir)))
 
 
 _CLEAN = f"(WITH c AS ({CLEAN_TRANSFORM_SQL}) SELECT * FROM c) AS t"

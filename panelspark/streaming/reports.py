@@ -52,14 +52,15 @@ def _relative_pattern(folder: str) -> str:
 
 
 def read_drops(spark: SparkSession, folder: str, schema: T.StructType = S.RAW_REPORT_SCHEMA,
-               files_per_batch: int | None = 1, max_file_age: str = "3650d") -> DataFrame:
+               files_per_batch: int | None = 1, max_file_age: str = "365000d") -> DataFrame:
     """Stream the CSV drop files under ``folder`` with a fixed schema.
 
     Adds ``file_name`` (path relative to ``folder``) and ``file_time`` (the
     file's modification time).  A header that does not match the schema's
     names fails the stream instead of mislabelling values.  Empty text reads
     as NULL.  Files older than ``max_file_age`` relative to the newest file
-    seen are ignored by Spark's file source; the default keeps late drops.
+    seen are ignored by Spark's file source; the default, a thousand years, keeps
+    every file whatever modification time it was copied or restored with.
     """
     reader = (spark.readStream.schema(schema)
               .option("header", True)

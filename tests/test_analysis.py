@@ -73,3 +73,12 @@ def test_correlation_by_country_and_summary(spark):
     summary = {r.country_name: tuple(r)[1:] for r in A.country_summary(df).collect()}
     assert summary["X"] == (2, 3, 2, 2.0, 3.5)
     assert summary["Y"] == (1, 5, 1, None, None)
+
+
+def test_constant_column_has_no_correlation(spark):
+    from pyspark.sql import functions as F
+
+    from panelspark.operators.analysis import pearson
+    rows = spark.range(0, 149, 1, 3).select(F.lit(1.0).alias("x"), (F.col("id") * 0.1).alias("y"))
+    assert rows.agg(pearson(F.col("x"), F.col("y"))).first()[0] is None
+    assert rows.agg(pearson(F.col("y"), F.col("y"))).first()[0] == pytest.approx(1.0)
