@@ -140,7 +140,7 @@ def train_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     chosen = clear.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select("doc_id", (F.col("toxic") > 0).alias("toxic"))
     sample = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
               .join(F.broadcast(chosen), "doc_id")  # bounded by sample_rows
-              .dropDuplicates(["text"]).select("text", "toxic").checkpoint())
+              .groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("key", F.xxhash64("text")).checkpoint())
     toxic, other = sample.agg(F.coalesce(F.sum(F.col("toxic").cast("long")), F.lit(0)),
                               F.coalesce(F.sum((~F.col("toxic")).cast("long")), F.lit(0))).first()
     nothing = SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([40.0]))
@@ -163,10 +163,11 @@ def train_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
             text, feature, places = feature_counts(Words(block.column("text")), features)
             cut = np.searchsorted(text, np.arange(block.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [block.column("toxic"), pa.ListArray.from_arrays(cut, pa.array(feature.astype(np.int32))),
-                 pa.ListArray.from_arrays(cut, pa.array(places.astype(np.int32)))], ["toxic", "feature", "places"])
+                [block.column("key"), block.column("toxic"), pa.ListArray.from_arrays(cut, pa.array(feature.astype(np.int32))),
+                 pa.ListArray.from_arrays(cut, pa.array(places.astype(np.int32)))], ["key", "toxic", "feature", "places"])
 
-    rows = sample.mapInArrow(cells, "toxic boolean, feature array<int>, places array<int>").toPandas()
+    rows = sample.mapInArrow(cells, "key long, toxic boolean, feature array<int>, places array<int>").toPandas()
+    rows = rows.sort_values("key", ignore_index=True)  # the same order, and so the same model, in every run
     text = np.repeat(np.arange(len(rows)), rows["feature"].map(len))
     feature, places = (np.concatenate(rows[name].to_list()).astype(np.int64) for name in ("feature", "places"))
     uses = np.bincount(text, places * typical[feature], len(rows))
