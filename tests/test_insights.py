@@ -134,3 +134,16 @@ def test_backtest_matches_brute_force(spark):
         assert got[country].mae_forecast == pytest.approx(np.mean(errors[country]), rel=1e-6)
         assert got[country].mae_naive == pytest.approx(np.mean(naive_errors[country]), rel=1e-6)
     assert "S" not in got
+
+
+def test_a_mistyped_day_is_not_the_last_report(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from panelspark.operators.forecast import daily_series, forecast_cases
+    days = [dt.date(2022, 1, d) for d in range(1, 11)] + [dt.date(2099, 1, 1)]  # the last one is made up
+    rows = spark.createDataFrame([("L", d, 5, 0) for d in days],
+                                 "location_key string, day date, new_confirmed bigint, new_deceased bigint")
+    found = forecast_cases(daily_series(rows, F.col("day"))).agg(F.max("last_report_date")).first()[0]
+    assert found == dt.date(2022, 1, 10)
