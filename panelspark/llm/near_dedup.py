@@ -14,7 +14,8 @@ passes over repeats, as the alignment does.
 Large groups are not compared pair by pair: equal texts are one node from the start, and
 nodes that share an entry are first compared with one of them only, the one with the
 least wording of its own.  Other pairs are compared only if the links found so far
-leave them in different classes, and if enough of their shingles occur elsewhere.
+leave them in different classes, and if neither the shingles that occur elsewhere nor
+the parity bits of their shingle sets rule the similarity out.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ SKETCHES, SAMPLE = 24, 4
 SHORT, SHORT_SAMPLE = 80, 2
 #: Up to this many texts that share an entry are compared without counting shingles first.
 FEW = 32
+#: 64-bit words of a text's parity bits, which tell most texts of up to 2,000 shingles apart.
+PARITY_WORDS = 16
 _BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -83,6 +86,16 @@ class Shingles:
         """Different shingles of each text."""
         return np.bincount(self.text[~self.repeats], minlength=len(self.begin) - 1)
 
+    def parities(self) -> np.ndarray:
+        """For each text, whether an odd number of its different shingles falls into each of
+        ``64 * PARITY_WORDS`` bins.  Each bit in which two texts differ stands for at least one
+        shingle that only one of them holds."""
+        keys = self.keys[~self.repeats]
+        bits = np.zeros((len(self.begin) - 1) * PARITY_WORDS, np.uint64)
+        word = self.text[~self.repeats] * PARITY_WORDS + ((keys >> np.uint64(6)) % np.uint64(PARITY_WORDS)).astype(np.int64)
+        np.bitwise_xor.at(bits, word, np.uint64(1) << (keys & np.uint64(63)))
+        return bits.view(np.int64)
+
     def once(self) -> list[np.ndarray]:
         """Each text's shingles in order, without repeats."""
         return np.split(self.keys[~self.repeats], np.cumsum(self.different())[:-1])
@@ -155,10 +168,12 @@ def _sketch(batches):
                             zip(np.ascontiguousarray(shingles.content), np.diff(shingles.begin))], pa.binary())
         entries = shingles.sketches()
         ends = np.concatenate([[0], np.cumsum([len(x) for x in entries])]).astype(np.int32)
+        rows = np.arange(block.num_rows + 1, dtype=np.int32)
         yield pa.RecordBatch.from_arrays(
             [block.column("doc_id"), block.column("text_key"), content, pa.array(shingles.different()),
-             pa.ListArray.from_arrays(ends, pa.array(np.concatenate(entries)))],
-            ["doc_id", "text_key", "content", "shingles", "entries"])
+             pa.ListArray.from_arrays(ends, pa.array(np.concatenate(entries))),
+             pa.ListArray.from_arrays(rows * PARITY_WORDS, pa.array(shingles.parities()))],
+            ["doc_id", "text_key", "content", "shingles", "entries", "parities"])
 
 
 def _with_content(batches):
@@ -217,6 +232,15 @@ def may_be_alike() -> Column:
     return F.least("a.common", "b.common") >= needed - 1e-6
 
 
+def few_apart() -> Column:
+    """Whether the parity bits of nodes ``a`` and ``b`` allow the similarity: never false for
+    texts that have it, since each differing bit is a shingle that they don't share."""
+    apart = sum((F.bit_count(F.col("a.parities")[n].bitwiseXOR(F.col("b.parities")[n]))
+                 for n in range(PARITY_WORDS)), F.lit(0))
+    allowed = (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("a.shingles") + F.col("b.shingles"))
+    return apart <= allowed + 1e-6
+
+
 def classes(links: DataFrame) -> DataFrame:
     """Connected components: for each linked ``node`` the smallest node it is joined with."""
     both = links.select(F.explode(F.array(F.struct(F.col("one").alias("node"), F.col("other").alias("near")),
@@ -248,11 +272,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     sketched = (docs.withColumn("text_key", text_key())
-                .mapInArrow(_sketch, "doc_id long, text_key long, content binary, shingles long, entries array<long>")
+                .mapInArrow(_sketch, "doc_id long, text_key long, content binary, shingles long, "
+                           "entries array<long>, parities array<long>")
                 .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     nodes = (sketched.where("content is not null").groupBy("content")
              .agg(F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles"),
-                  F.first("entries").alias("entries")).checkpoint())
+                  F.first("entries").alias("entries"), F.first("parities").alias("parities")).checkpoint())
     places = nodes.select("content", "shingles", F.explode("entries").alias("entry"))
     shared = places.groupBy("entry").agg(F.count("*").alias("size")).where("size > 1")
     places = places.join(shared, "entry").checkpoint()
@@ -273,11 +298,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "entry", "content", "shingles", "common", F.coalesce("label", "content").alias("label"))
     split = labelled.groupBy("entry").agg(F.min("label").alias("_a"), F.max("label").alias("_b"), F.count("*").alias("_n"))
     open_places = (labelled.join(split.where("_a != _b and _n > 2").select("entry"), "entry")
-                   .join(nodes.select("content", "entries"), "content").checkpoint())
+                   .join(nodes.select("content", "entries", "parities"), "content").checkpoint())
     one, other = open_places.alias("a"), open_places.alias("b")
     rest = (one.join(other, "entry")
             .where("a.content < b.content and a.label != b.label")
             .where(may_be_alike())
+            .where(few_apart())
             .where(F.col("entry") == F.array_min(F.array_intersect("a.entries", "b.entries")))  # each pair once
             .select(F.col("a.content").alias("one"), F.col("b.content").alias("other"))
             .join(first, ["one", "other"], "left_anti").checkpoint())

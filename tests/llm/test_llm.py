@@ -238,3 +238,16 @@ def test_moved_passages_are_not_alike():
     one, other = text_of(rng, 200), text_of(rng, 200)
     a, b = near_dedup.Shingles(pa.array([f"{one} {other}", f"{other} {one}"])).once()
     assert len(np.intersect1d(a, b)) > 0.9 * len(a) and not near_dedup.alike(a, b)
+
+
+def test_parity_bits_never_exceed_the_shingles_not_shared():
+    rng = random.Random(5)
+    for size in (3, 60, 400, 3000):
+        one = text_of(rng, size).split()
+        other = [rng.choice(WORDS) if rng.random() < 0.03 else word for word in one]
+        shingles = near_dedup.Shingles(pa.array([" ".join(one), " ".join(other), ""]))
+        a, b, none = shingles.once()
+        bits = shingles.parities().view(np.uint64).reshape(3, near_dedup.PARITY_WORDS)
+        apart = int(np.bitwise_count(bits[0] ^ bits[1]).sum())
+        assert apart <= len(np.setxor1d(a, b)) and (apart > 0) == (one != other)
+        assert len(none) == 0 and not bits[2].any()
