@@ -12,10 +12,10 @@ How often a passage repeats must not hide a near copy, so every other hash funct
 passes over repeats, as the alignment does.
 
 Large groups are not compared pair by pair: equal texts are one node from the start, and
-nodes that share an entry are first compared with one of them only, the one with the
-least wording of its own.  Other pairs are compared only if the links found so far
-leave them in different classes, and if neither the shingles that occur elsewhere nor
-the parity bits of their shingle sets rule the similarity out.
+nodes that share an entry are first compared with one of them only, the one that shares
+its entries with the most others.  Other pairs are compared only if the links found so
+far leave them in different classes.  Parity bits of the shingle sets rule out most pairs
+that aren't alike, and never one that is, before any text is read again.
 """
 
 from __future__ import annotations
@@ -37,8 +37,6 @@ SHINGLE, SIMILARITY, ALIGNED = 5, 0.8, 0.9
 SKETCHES, SAMPLE = 24, 4
 #: Shorter texts also get entries of 2: few shingles make 4 common ones unlikely.
 SHORT, SHORT_SAMPLE = 80, 2
-#: Up to this many texts that share an entry are compared without counting shingles first.
-FEW = 32
 #: 64-bit words of a text's parity bits, which tell most texts of up to 2,000 shingles apart.
 PARITY_WORDS = 16
 _BASE = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -183,15 +181,6 @@ def _with_content(batches):
             [pa.array([c.tobytes() for c in content], pa.binary()), block.column("text")], ["content", "text"])
 
 
-def _explode(batches):
-    for block in blocks(batches, "text"):
-        once = Shingles(block.column("text")).once()
-        of = np.repeat(np.arange(len(once)), [len(x) for x in once])
-        yield pa.RecordBatch.from_arrays(
-            [block.column("content").take(pa.array(of)), pa.array(np.concatenate(once).view(np.int64))],
-            ["content", "shingle"])
-
-
 def _linked(batches):
     for block in blocks(batches, "one_text"):
         one, other = Shingles(block.column("one_text")), Shingles(block.column("other_text"))
@@ -217,28 +206,14 @@ def verified_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataF
         return linked.checkpoint()
 
 
-def shingles_in_common(some: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """For each of some nodes (``content``), how many of its shingles another of them holds too."""
-    held = _texts(some, nodes, docs).mapInArrow(_explode, "content binary, shingle long").distinct()
-    several = held.groupBy("shingle").agg(F.count("*").alias("_n")).where("_n > 1")
-    return (held.join(several, "shingle", "left").groupBy("content")
-            .agg(F.count("_n").alias("common")).join(some, "content", "left_semi"))
-
-
 def may_be_alike() -> Column:
-    """Whether nodes ``a`` and ``b`` have enough shingles that occur elsewhere: what they share
-    is at most the smaller number of those, which rules out most pairs of a large group."""
-    needed = SIMILARITY / (1 + SIMILARITY) * (F.col("a.shingles") + F.col("b.shingles"))
-    return F.least("a.common", "b.common") >= needed - 1e-6
-
-
-def few_apart() -> Column:
-    """Whether the parity bits of nodes ``a`` and ``b`` allow the similarity: never false for
-    texts that have it, since each differing bit is a shingle that they don't share."""
+    """Whether the sizes and parity bits of nodes ``a`` and ``b`` allow the similarity: never false
+    for texts that have it, since each differing bit is a shingle that they don't share."""
     apart = sum((F.bit_count(F.col("a.parities")[n].bitwiseXOR(F.col("b.parities")[n]))
                  for n in range(PARITY_WORDS)), F.lit(0))
     allowed = (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("a.shingles") + F.col("b.shingles"))
-    return apart <= allowed + 1e-6
+    sizes = F.least("a.shingles", "b.shingles") >= SIMILARITY * F.greatest("a.shingles", "b.shingles") - 1e-6
+    return sizes & (apart <= allowed + 1e-6)
 
 
 def classes(links: DataFrame) -> DataFrame:
@@ -281,21 +256,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     places = nodes.select("content", "shingles", F.explode("entries").alias("entry"))
     shared = places.groupBy("entry").agg(F.count("*").alias("size")).where("size > 1")
     places = places.join(shared, "entry").checkpoint()
-    crowd = places.where(F.col("size") > FEW).select("content").distinct()
-    places = (places.join(shingles_in_common(crowd, nodes, docs), "content", "left")
-              .withColumn("common", F.coalesce("common", "shingles")).checkpoint())
-    # The text with the smallest share of its own wording is the likeliest to link the others.
-    leaders = places.groupBy("entry").agg(F.max(F.struct(
-        (F.col("common") / F.col("shingles")).alias("share"), "content", "shingles", "common")).alias("b"))
-    first = (places.alias("a").join(leaders, "entry").where("a.content != b.content").where(may_be_alike())
-             .select(F.least("a.content", "b.content").alias("one"), F.greatest("a.content", "b.content").alias("other"))
-             .distinct().checkpoint())
+    # The text that shares its entries with the most others is the likeliest to link them.
+    central = places.groupBy("content").agg(F.sum("size").alias("met"))
+    leaders = (places.join(central, "content").groupBy("entry")
+               .agg(F.max(F.struct("met", "content")).getField("content").alias("leader")))
+    first = (places.join(leaders, "entry").where("content != leader")
+             .select(F.least("content", "leader").alias("one"), F.greatest("content", "leader").alias("other")).distinct())
+    held = nodes.select("content", "shingles", "parities")
+    first = (first.join(held.alias("a"), F.col("one") == F.col("a.content"))
+             .join(held.alias("b"), (F.col("other") == F.col("b.content")) & may_be_alike())
+             .select("one", "other").checkpoint())
     links = verified_links(first, nodes, docs)
     labels = classes(links)
 
     # What still lies in different classes, though it shares an entry, is compared pair by pair.
     labelled = places.join(labels.withColumnRenamed("node", "content"), "content", "left").select(
-        "entry", "content", "shingles", "common", F.coalesce("label", "content").alias("label"))
+        "entry", "content", "shingles", F.coalesce("label", "content").alias("label"))
     split = labelled.groupBy("entry").agg(F.min("label").alias("_a"), F.max("label").alias("_b"), F.count("*").alias("_n"))
     open_places = (labelled.join(split.where("_a != _b and _n > 2").select("entry"), "entry")
                    .join(nodes.select("content", "entries", "parities"), "content").checkpoint())
@@ -303,7 +279,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rest = (one.join(other, "entry")
             .where("a.content < b.content and a.label != b.label")
             .where(may_be_alike())
-            .where(few_apart())
             .where(F.col("entry") == F.array_min(F.array_intersect("a.entries", "b.entries")))  # each pair once
             .select(F.col("a.content").alias("one"), F.col("b.content").alias("other"))
             .join(first, ["one", "other"], "left_anti").checkpoint())
