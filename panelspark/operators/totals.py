@@ -67,19 +67,24 @@ def running_total_by_line(df: DataFrame, keys: Sequence[str] = (S.LOCATION,),
     """
     keys = list(keys)
     amount = F.coalesce(F.col(value), F.lit(0)).cast("long")
-    ranged = df.withColumn("_range", F.floor(F.col(order) / F.lit(line_range)))
-    per_range = ranged.groupBy(*keys, "_range").agg(F.sum(amount).alias("_range_sum"))
-    earlier = (Window.partitionBy(*keys).orderBy("_range")
+    # Keys free of NULL, so that the window and the join share one shuffle of the rows.
+    groups = {}
+    for n, k in enumerate(keys):
+        groups |= {f"_null{n}": F.col(k).isNull(), f"_key{n}": F.coalesce(F.col(k).cast("string"), F.lit(""))}
+    ranged = df.withColumns(groups | {"_range": F.coalesce(F.floor(F.col(order) / F.lit(line_range)),
+                                                           F.lit(-(1 << 62)))})
+    per_range = ranged.groupBy(*groups, "_range").agg(F.sum(amount).alias("_range_sum"))
+    earlier = (Window.partitionBy(*groups).orderBy("_range")
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = per_range.select(
-        *keys, "_range",
+        *groups, "_range",
         F.coalesce(F.sum("_range_sum").over(earlier), F.lit(0)).alias("_offset"))
-    within = (Window.partitionBy(*keys, "_range").orderBy(order)
+    within = (Window.partitionBy(*groups, "_range").orderBy(order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     partial = ranged.withColumn("_within", F.sum(amount).over(within))
-    joined = _join_back(partial, offsets, [*keys, "_range"], ["_offset"])
+    joined = partial.join(offsets, [*groups, "_range"])
     return joined.withColumn(out, F.col("_within") + F.col("_offset")).drop(
-        "_range", "_within", "_offset")
+        *groups, "_range", "_within", "_offset")
 
 
 def add_rates(df: DataFrame) -> DataFrame:

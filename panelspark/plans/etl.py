@@ -27,7 +27,7 @@ from panelspark.operators.transform import clean_transform
 from panelspark.session import materialized
 from panelspark.sources.files import write_parquet_dated
 from panelspark.sources.tables import overwrite_table
-from panelspark.sources.versioned import VersionedTable
+from panelspark.sources.versioned import VersionedTable, new_batch
 
 
 @dataclass
@@ -114,15 +114,15 @@ def etl_upsert(spark: SparkSession, raw: DataFrame, table: VersionedTable, as_of
     # quarantine read it, instead of each recomputing the transform.
     with materialized(cleaned, "upsert-source") as source:
         mergeable, quarantined = split_repeated(source, MERGE_KEYS)
-        version = table.commit(mergeable, "merge", label)
-        quarantine = table.quarantine_name
-        (quarantined.withColumn("_version", F.lit(version).cast("long"))
-         .write.mode("append").format("parquet").saveAsTable(quarantine))
+        batch = new_batch()
+        upcoming = F.lit(table.latest_version() + 1).cast("long")
+        table.set_aside(quarantined.withColumn("_version", upcoming), batch)
+        version = table.commit(mergeable, "merge", label, batch)
     metrics = transformed.get
     # Read the created version back: it must still be the empty table.
     first_version_rows = table.read(0).count()
     result = LoadResult(stages={"transformed": int(metrics["n_rows"])},
-                        details={"version": version, "quarantine_table": quarantine,
+                        details={"version": version, "quarantine_table": table.quarantine_name,
                                  "version_0_rows": first_version_rows})
     result.non_negative, result.date_range = validation_reports(spark, metrics)
     return result
@@ -177,12 +177,9 @@ def _load_drop_chunk(spark: SparkSession, drops: DataFrame, table: VersionedTabl
     outside = day.isNotNull() & ((day < F.lit(EPOCH_START)) | (day > F.lit(as_of)))
     with materialized(cleaned, "drop-files-source") as source:
         mergeable, quarantined = split_repeated(source, ["_load", *MERGE_KEYS])
-        base = table.latest_version()
-        versions = table.commit_many(mergeable.select(*schema_fields, "_load"), "_load",
-                                     "merge", labels)
-        (quarantined.withColumn("_version", (F.col("_load") + F.lit(base)).cast("long"))
-         .select(*schema_fields, "_version")
-         .write.mode("append").format("parquet").saveAsTable(table.quarantine_name))
+        base, batch = table.latest_version(), new_batch()
+        table.set_aside(quarantined.withColumn("_version", (F.col("_load") + F.lit(base)).cast("long"))
+                        .select(*schema_fields, "_version"), batch)
         # One row per file of the chunk: kept as a small local result, since the
         # materialised source goes away with this block.
         per_file = source.groupBy(S.FILE_NAME).agg(
@@ -191,6 +188,9 @@ def _load_drop_chunk(spark: SparkSession, drops: DataFrame, table: VersionedTabl
               for c in S.NON_NEGATIVE_MEASURES],
             F.count_if(outside).alias("out_of_range"))
         validation = spark.createDataFrame(per_file.collect(), per_file.schema)
+        # Logged last: a file counts as loaded only once everything about it is stored.
+        versions = table.commit_many(mergeable.select(*schema_fields, "_load"), "_load",
+                                     "merge", labels, batch)
     return versions, validation
 
 

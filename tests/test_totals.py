@@ -2,6 +2,7 @@ import datetime as dt
 import random
 
 from panelspark.operators.totals import running_total_by_day, running_total_by_line
+from panelspark.session import session_setting
 
 
 def _rows(n, seed=3):
@@ -37,3 +38,11 @@ def test_running_total_by_line_matches_brute_force_across_ranges(spark):
         for line, key, _, _ in rows:
             expected = sum(v or 0 for n, k, _, v in rows if k == key and n <= line)
             assert got[line] == expected, (line_range, line)
+
+
+def test_line_totals_shuffle_the_rows_once(spark):
+    rows = spark.createDataFrame([("A", 1, 5)], "location_key string, line_no long, new_confirmed long")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = running_total_by_line(rows)._jdf.queryExecution().executedPlan().toString()
+    # The rows once; the sums per range when they are added up, ordered and joined.
+    assert plan.count("Exchange hashpartitioning") == 4
