@@ -2,16 +2,20 @@
 
     spark-submit panelspark/cli.py list
     spark-submit panelspark/cli.py run top_countries_cases /data/reports --output /out/top
+    spark-submit panelspark/cli.py load /data/incoming reports_db.reports
     spark-submit panelspark/cli.py ingest /data/drops reports_db.reports /shared/ckpt/reports
 
 ``run`` executes a table-folder job (a folder holding ``<table>.parquet``) and
-writes its result as Parquet (or shows it); ``ingest`` drains the drop-file
+writes its result as Parquet (or shows it); ``load`` cleans a folder of CSV reports into
+a named table, shows the validation checks and keeps them in ``<table>__checks``;
+``ingest`` drains the drop-file
 folder into a table with the streaming ingest job.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import os
 import sys
@@ -21,7 +25,11 @@ if __package__ in (None, ""):
 
 from pyspark.sql import SparkSession
 
-from panelspark.plans import analyses, audits, insights, loads, quality, rows
+from panelspark import schema as S
+from panelspark.operators.merge import MERGE_KEYS
+from panelspark.plans import analyses, audits, etl, insights, loads, quality, rows
+from panelspark.sources.files import read_csv
+from panelspark.sources.versioned import VersionedTable
 from panelspark.streaming.reports import ingest_to_table
 
 _HELPERS = {"stored", "cleaned", "raw", "upserted_table"}
@@ -40,6 +48,22 @@ def jobs() -> dict:
     return found
 
 
+def load(spark: SparkSession, folder: str, table: str, merge: bool = False,
+         as_of: dt.date | None = None) -> None:
+    """Clean the CSV reports in ``folder`` and replace ``table`` with them, or merge them
+    into it as a new version; line numbers may be missing from the files."""
+    raw = read_csv(spark, folder, optional=[S.LINE_NO])
+    as_of = as_of or dt.date.today()
+    if merge:
+        database, _, name = table.rpartition(".")
+        target = VersionedTable(spark, name, MERGE_KEYS, database=database or None)
+        result = etl.etl_upsert(spark, raw, target, as_of, label=folder)
+    else:
+        result = etl.etl_full_refresh(spark, raw, table, as_of)
+    result.stage_counts(spark).show()
+    etl.store_checks(result, f"{table}__checks").show(truncate=False)
+
+
 def main(argv: list[str] | None = None) -> int:
     """Parse the command line and run it; returns the exit status."""
     parser = argparse.ArgumentParser(prog="panelspark")
@@ -50,6 +74,13 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir")
     run.add_argument("--output", help="write the result here as Parquet (must not exist)")
     run.add_argument("--show", type=int, default=20, help="rows to show without --output")
+    csv = sub.add_parser("load", help="load a folder of CSV reports into a table")
+    csv.add_argument("folder")
+    csv.add_argument("table")
+    csv.add_argument("--merge", action="store_true",
+                     help="merge by location and day as a new version instead of replacing the table")
+    csv.add_argument("--as-of", type=dt.date.fromisoformat,
+                     help="last valid report day (default: today)")
     ingest = sub.add_parser("ingest", help="stream drop files into a table")
     ingest.add_argument("folder")
     ingest.add_argument("table")
@@ -72,6 +103,8 @@ def main(argv: list[str] | None = None) -> int:
             result.write.mode("errorifexists").parquet(args.output)
         else:
             result.show(args.show, truncate=False)
+    elif args.command == "load":
+        load(spark, args.folder, args.table, args.merge, args.as_of)
     else:
         ingest_to_table(spark, args.folder, args.table, args.checkpoint,
                         state_partitions=args.state_partitions,

@@ -26,7 +26,7 @@ from panelspark.operators.quality import EPOCH_START
 from panelspark.operators.transform import clean_transform
 from panelspark.session import materialized
 from panelspark.sources.files import write_parquet_dated
-from panelspark.sources.tables import overwrite_table
+from panelspark.sources.tables import append_table, overwrite_table
 from panelspark.sources.versioned import VersionedTable, new_batch
 
 
@@ -73,6 +73,20 @@ def validation_reports(spark: SparkSession, metrics: dict) -> tuple[DataFrame, D
     return non_negative, date_range
 
 
+def store_checks(result: LoadResult, table: str) -> DataFrame:
+    """Append the validation figures of a load to ``table``, one row per check, and return them.
+
+    ``n_violations`` counts negative values of ``column_name``, or its days outside the
+    valid range.
+    """
+    columns = ["check_name", "column_name", "n_violations", "passed"]
+    checks = (result.non_negative.withColumn("check_name", F.lit("non_negative")).select(columns)
+              .union(result.date_range.withColumns({"check_name": F.lit("date_range"),
+                                                    "column_name": F.lit(S.DATE)}).select(columns)))
+    append_table(checks.withColumn("checked_at", F.current_timestamp()), table)
+    return checks
+
+
 def etl_full_refresh(spark: SparkSession, raw: DataFrame, table: str, as_of: dt.date,
                      location: str | None = None) -> LoadResult:
     """Clean and derive metrics from ``raw``, validate, and replace ``table`` with the result.

@@ -5,9 +5,11 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import os
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelspark import schema as S
@@ -29,25 +31,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def _first_line(spark: SparkSession, path: str) -> str:
-    """First line of a file, read through the cluster's Hadoop file system."""
+    """First line of a file, read through the cluster's Hadoop file system and
+    decompressed as Spark would, by the file's extension."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.open(hadoop_path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(hadoop_path)
+    stream = hadoop_path.getFileSystem(conf).open(hadoop_path)
     try:
+        if codec is not None:
+            stream = codec.createInputStream(stream)
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         return reader.readLine() or ""
     finally:
         stream.close()
 
 
-def csv_layouts(spark: SparkSession, path: str, schema: T.StructType
-                ) -> dict[tuple[str, ...], list[str]]:
+def csv_layouts(spark: SparkSession, path: str, schema: T.StructType,
+                optional: Sequence[str] = ()) -> dict[tuple[str, ...], list[str]]:
     """Group the CSV files under ``path`` by header layout (column names in file order).
 
     Only the header line of each file is read, on the driver: the cost grows
     with the number of files, not with their size.  Raises ``ValueError`` when
-    a header does not name exactly the schema's columns.
+    a header does not name exactly the schema's columns; ``optional`` ones may be missing.
     """
     expected = set(schema.fieldNames())
     layouts: dict[tuple[str, ...], list[str]] = {}
@@ -56,7 +62,7 @@ def csv_layouts(spark: SparkSession, path: str, schema: T.StructType
         headers = list(pool.map(lambda f: _first_line(spark, f), files))
     for file, header in zip(files, headers):
         names = tuple(next(csv.reader([header]), []))
-        if set(names) != expected or len(names) != len(expected):
+        if set(names) | set(optional) != expected or len(names) != len(set(names)):
             raise ValueError(
                 f"CSV header of {file} does not match the declared columns: "
                 f"got {list(names)}, expected {schema.fieldNames()}")
@@ -65,7 +71,7 @@ def csv_layouts(spark: SparkSession, path: str, schema: T.StructType
 
 
 def read_csv(spark: SparkSession, path: str,
-             schema: T.StructType = S.RAW_REPORT_SCHEMA) -> DataFrame:
+             schema: T.StructType = S.RAW_REPORT_SCHEMA, optional: Sequence[str] = ()) -> DataFrame:
     """Read CSV files with a header and a declared schema, binding columns by name.
 
     Files are grouped by header layout; each group is read with the declared
@@ -74,9 +80,10 @@ def read_csv(spark: SparkSession, path: str,
     fails the read instead of mislabelling values, and Spark re-checks every
     header against its layout (``enforceSchema`` off) while reading.  The
     declared schema spares the extra pass that type inference needs.  Empty
-    text reads as NULL.
+    text reads as NULL, and so do ``optional`` columns (names of the schema) that a
+    file lacks.
     """
-    layouts = csv_layouts(spark, path, schema)
+    layouts = csv_layouts(spark, path, schema, optional)
     if not layouts:
         return spark.createDataFrame([], schema)
     parts = []
@@ -88,7 +95,8 @@ def read_csv(spark: SparkSession, path: str,
                      .option("enforceSchema", False)
                      .option("mode", "FAILFAST")
                      .csv(source)
-                     .select(*schema.fieldNames()))
+                     .select(*[F.col(f.name) if f.name in names
+                               else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

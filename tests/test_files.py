@@ -1,4 +1,5 @@
 import datetime as dt
+import gzip
 import os
 
 import pytest
@@ -74,3 +75,23 @@ def test_all_empty_column_reads_null_and_cleans_to_zero(spark):
     assert [r.new_confirmed for r in df.collect()] == [None, None]
     out = clean_transform(df).collect()
     assert [r.new_confirmed for r in out] == [0] and out[0].total_cases == 0
+
+
+def test_compressed_and_plain_files_read_alike(spark):
+    folder = os.path.join(scratch_dir(spark, "csv-test"), "compressed")
+    _write(folder, "a.csv", HEADER + "\n" + LINE + "\n")
+    with gzip.open(os.path.join(folder, "b.csv.gz"), "wt", encoding="utf-8") as f:
+        f.write(HEADER + "\n" + LINE + "\n")
+    rows = read_csv(spark, folder).collect()
+    assert len(rows) == 2 and rows[0] == rows[1]
+
+
+def test_optional_columns_may_be_missing(spark):
+    folder = os.path.join(scratch_dir(spark, "csv-test"), "optional")
+    _write(folder, "a.csv", HEADER + "\n" + LINE + "\n")
+    _write(folder, "b.csv", HEADER.split(",", 1)[1] + "\n" + LINE.split(",", 1)[1] + "\n")
+    rows = read_csv(spark, folder, optional=[S.LINE_NO]).collect()
+    assert {r.line_no for r in rows} == {1, None}
+    assert len({tuple(r)[1:] for r in rows}) == 1
+    with pytest.raises(ValueError):
+        read_csv(spark, folder)
