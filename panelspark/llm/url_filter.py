@@ -13,12 +13,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.session import checkpoint_root
+from panelspark.session import checkpoint_root, materialize
 
 #: Rule: verdict.  A rule is a host, which covers its subdomains, and the start of a path.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
          "com/fr/": "allow", "com/de/": "block"}
-#: Labelled URLs that the trees are fitted on, at most; suffix statistics use the same.
+#: Labelled URLs that the trees are fitted on, at most; suffix statistics use all of them.
 SAMPLE_ROWS = 20_000
 #: A suffix counts as if it had this many more URLs, blocked at the overall rate.
 PRIOR_URLS = 20
@@ -67,39 +67,44 @@ def lexical_features(urls: DataFrame) -> DataFrame:
                 "_domain": F.substring_index("_host", ".", -2)}))
 
 
-def blocked_rates(labelled: DataFrame, suffix: str, name: str, overall: float) -> DataFrame:
+def blocked_rates(counts: DataFrame, suffix: str, name: str, overall: float) -> DataFrame:
     """Share of blocked URLs under each host suffix, drawn towards the overall share."""
-    rates = labelled.groupBy(suffix).agg(
-        ((F.sum("label") + PRIOR_URLS * overall) / (F.count("*") + PRIOR_URLS)).alias(name))
-    return F.broadcast(rates)  # no more rows than the bounded sample
+    return counts.groupBy(suffix).agg(
+        ((F.sum("blocked") + PRIOR_URLS * overall) / (F.sum("urls") + PRIOR_URLS)).alias(name))
 
 
 class UrlModel:
-    """Boosted trees fitted on labelled URLs (``url``, ``blocked``)."""
+    """Boosted trees fitted on a sample of labelled URLs (``url``, ``blocked``), with
+    suffix statistics of all of them."""
 
     def __init__(self, labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, trees: int = 10, depth: int = 3):
         checkpoint_root(labelled.sparkSession)
-        sample = labelled.where("url is not null and blocked is not null").select("url", "blocked")
-        self.sample = (lexical_features(sample.orderBy(F.xxhash64("url"), "url").limit(sample_rows))
-                       .withColumn("label", F.col("blocked").cast("double")).drop("url", "blocked").checkpoint())
-        self.overall, rows = self.sample.agg(F.coalesce(F.avg("label"), F.lit(0.0)), F.count("*")).first()
+        labelled = (labelled.where("url is not null and blocked is not null")
+                    .select("url", F.col("blocked").cast("double").alias("label")))
+        # Written out, so that joins go by the real size: there may be as many suffixes as URLs.
+        counts = materialize(lexical_features(labelled).groupBy("_top", "_domain").agg(
+            F.sum("label").alias("blocked"), F.count("*").alias("urls")), "url-suffixes")
+        self.overall = counts.agg(F.coalesce(F.sum("blocked") / F.sum("urls"), F.lit(0.0))).first()[0]
+        self.rates = {(suffix, name): materialize(blocked_rates(counts, suffix, name, self.overall), "url-rates")
+                      for suffix, name in (("_top", "top_blocked"), ("_domain", "domain_blocked"))}
+        sample = lexical_features(labelled.orderBy(F.xxhash64("url"), "url").limit(sample_rows)).drop("url").checkpoint()
+        kinds, rows = sample.agg(F.count_distinct("label"), F.count("*")).first()
         self.model = None
-        if 0 < self.overall < 1:
-            train = self._assembled(self.sample).select("features", "label").repartition(1 + rows // 5000)
+        if kinds == 2:
+            train = self._assembled(sample).select("features", "label").repartition(1 + rows // 5000)
             self.model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1).fit(train)
 
     def _assembled(self, rows: DataFrame) -> DataFrame:
-        for suffix, name in (("_top", "top_blocked"), ("_domain", "domain_blocked")):
-            rates = blocked_rates(self.sample, suffix, name, self.overall)
+        for (suffix, name), rates in self.rates.items():
             rows = rows.join(rates, suffix, "left").fillna(self.overall, [name])
         return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
 
     def score(self, urls: DataFrame) -> DataFrame:
         """``urls`` with ``block_score``, the probability that a URL is to be blocked.
-        With labels of one kind only, that is their share, 0 or 1."""
-        rows = self._assembled(lexical_features(urls)) if self.model else urls
+        Where the sample has labels of one kind only, that is the share under the URL's domain."""
+        rows = self._assembled(lexical_features(urls))
         if self.model is None:
-            return rows.withColumn("block_score", F.lit(float(self.overall)))
+            return rows.select(*urls.columns, F.col("domain_blocked").alias("block_score"))
         scored = self.model.transform(rows)
         return scored.select(*urls.columns, vector_to_array("probability")[1].alias("block_score"))
 

@@ -155,6 +155,15 @@ def test_url_rules_and_held_out_accuracy(spark):
                     7: ("notexample.org", "/es/", "org/")}
 
 
+def test_domains_outside_the_fitted_sample_keep_their_own_labels(spark):
+    blocked = [random.Random(n).random() < 0.5 for n in range(300)]
+    urls = [(f"https://www.site{n + 100}.net/p/{i + 10}", blocked[n]) for n in range(300) for i in range(40)]
+    labelled = spark.createDataFrame(urls, "url string, blocked boolean")
+    for rows in (1, 200):
+        scores = url_filter.UrlModel(labelled, sample_rows=rows).score(labelled).collect()
+        assert len(scores) == len(urls) and all((r.block_score >= 0.5) == r.blocked for r in scores)
+
+
 @pytest.mark.parametrize("spread", [0.05, 3.0])
 def test_top_k_equals_brute_force(spark, spread):
     rng = np.random.default_rng(6)
