@@ -52,6 +52,31 @@ def test_licences(spark, odd, empty):
     assert licences.scan_licences(odd).count() == len(ODD) and licences.scan_licences(empty).count() == 0
 
 
+def test_later_parts_of_a_notice_name_its_licence(spark):
+    texts = {
+        "mit": """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+            NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.""",
+        "bsd": """1. Redistributions of source code must retain the above copyright notice, this list of conditions
+            and the following disclaimer.""",
+        "apache-2": """Unless required by applicable law or agreed to in writing, software distributed under the License
+            is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
+        "gpl": """This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even
+            the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public
+            License for more details.""",
+        "isc": """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+            INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS.""",
+        "mpl-2": """If a copy of the MPL was not distributed with this file, You can obtain one at
+            https://mozilla.org/MPL/2.0/.""",
+    }
+    found = licences.scan_licences(spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string"))
+    assert [(r.labels, r.score) for r in found.orderBy("doc_id").collect()] == [([label], 1.0) for label in texts]
+    automaton = licences.LicenceAutomaton({}, licences.NOTICES)
+    for label, text in licences.NOTICES:  # no part of one licence reads as another's
+        spans = {}
+        automaton.scan(0, text.split(), [], spans)
+        assert {x.split("-")[0] for x in automaton.report([], spans)["labels"]} == {label.split("-")[0]}, text
+
+
 def test_matching_statistics_are_the_longest_runs():
     automaton = licences.LicenceAutomaton({}, [("x", "a b a b c a"), ("y", "b a b b c")])
     held = {tuple(w[i:j]) for _, w in automaton.notices for i in range(len(w)) for j in range(i + 1, len(w) + 1)}
