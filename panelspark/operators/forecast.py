@@ -24,15 +24,15 @@ from panelspark.operators.quality import EPOCH_START
 
 
 def daily_series(df: DataFrame, day: Column, first_day: dt.date = EPOCH_START,
-                 as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+                 as_of: dt.date | None = None) -> DataFrame:
     """One row per (location, day): the mean of its reports' cases and deaths.
 
     Repeated rows and appended corrections of the same day are averaged.
-    Rows without a day from ``first_day`` to ``as_of`` are left out, so that one
+    Rows without a day from ``first_day`` to ``as_of`` (default: today) are left out, so that one
     mistyped date does not become a location's last report.
     """
     return (df.select(S.LOCATION, day.alias("day"), S.NEW_CONFIRMED, S.NEW_DECEASED)
-            .where(F.col("day").between(F.lit(first_day), F.lit(as_of)))
+            .where(F.col("day").between(F.lit(first_day), F.lit(as_of or dt.date.today())))
             .groupBy(S.LOCATION, "day")
             .agg(F.avg(S.NEW_CONFIRMED).alias("cases"), F.avg(S.NEW_DECEASED).alias("deaths")))
 

@@ -147,3 +147,18 @@ def test_a_mistyped_day_is_not_the_last_report(spark):
                                  "location_key string, day date, new_confirmed bigint, new_deceased bigint")
     found = forecast_cases(daily_series(rows, F.col("day"))).agg(F.max("last_report_date")).first()[0]
     assert found == dt.date(2022, 1, 10)
+
+
+def test_reports_count_up_to_the_given_day_or_today(spark, tmp_path):
+    from panelspark.plans import insights
+    today = dt.date.today()
+    days = [today - dt.timedelta(days=n) for n in range(40)] + [dt.date(2099, 1, 1)]  # the last one is made up
+    rows = [(name, "X", dt.datetime.combine(d, dt.time()), 5 + i * slope, 0)
+            for name, slope in (("L", 1), ("M", 0)) for i, d in enumerate(days)]
+    spark.createDataFrame(rows, "location_key string, country_name string, date timestamp, new_confirmed bigint, "
+                                "new_deceased bigint").write.parquet(str(tmp_path / "stored_reports.parquet"))
+    for as_of in (None, today - dt.timedelta(days=9)):
+        for job in (insights.case_forecast, insights.hot_spot_locations):
+            assert job(spark, str(tmp_path), as_of=as_of).first().last_report_date == (as_of or today)
+    assert insights.forecast_backtest(spark, str(tmp_path)).first().n_points == 28
+    assert insights.location_clustering(spark, str(tmp_path)).first().peak_week_cases > 0
