@@ -1,12 +1,12 @@
-"""Count the tokens of whole texts with compiled finite-state transducers.
+"""Count the tokens of whole texts, split by a compiled finite-state transducer.
 
 A byte-level BPE tokenizer first splits a text into pieces by a fixed pattern and
-then merges bytes inside each piece.  Both steps become transducers:
+then merges bytes inside each piece:
 
 * the split pattern is one deterministic transducer over character classes
   (``STEP``, ``CUT``), whose transitions say where a piece begins;
-* each piece is an arc annotated with the number of tokens it emits; arcs are
-  compiled the first time a piece is met (:class:`~panelspark.llm.tokens.TokenTable`).
+* the ``tokenizers`` library merges each distinct piece the first time it is met, and
+  its number of tokens is kept (:class:`~panelspark.llm.tokens.TokenTable`).
 
 Texts are read as equal chunks side by side.  Every chunk is first run from every
 state, which gives a map from entry to exit state; a parallel prefix scan composes
