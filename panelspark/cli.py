@@ -35,14 +35,21 @@ from panelspark.streaming.reports import ingest_to_table
 _HELPERS = {"stored", "cleaned", "raw", "upserted_table"}
 
 
+def _is_job(func) -> bool:
+    """Whether ``func`` can be called as ``func(spark, tables_dir)``."""
+    if not inspect.isfunction(func):
+        return False
+    needed = [p.name for p in inspect.signature(func).parameters.values() if p.default is p.empty]
+    return needed == ["spark", "tables_dir"]
+
+
 def jobs() -> dict:
-    """Every public ``(spark, tables_dir)`` job of the plan modules, by name."""
+    """Every public job over ``(spark, tables_dir)`` of the plan modules, by name."""
     found = {}
     for module in (analyses, rows, quality, loads, insights, audits):
         for name, func in vars(module).items():
-            if (inspect.isfunction(func) and func.__module__ == module.__name__
-                    and not name.startswith("_") and name not in _HELPERS
-                    and list(inspect.signature(func).parameters) == ["spark", "tables_dir"]):
+            if (_is_job(func) and func.__module__ == module.__name__
+                    and not name.startswith("_") and name not in _HELPERS):
                 found[name.removesuffix("_job")] = func
     found["clean_transform"] = analyses.cleaned
     return found
@@ -74,6 +81,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir")
     run.add_argument("--output", help="write the result here as Parquet (must not exist)")
     run.add_argument("--show", type=int, default=20, help="rows to show without --output")
+    run.add_argument("--as-of", type=dt.date.fromisoformat,
+                     help="last report day that counts, for jobs that look at recent days")
     csv = sub.add_parser("load", help="load a folder of CSV reports into a table")
     csv.add_argument("folder")
     csv.add_argument("table")
@@ -98,7 +107,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = SparkSession.builder.appName(f"panelspark-{args.command}").getOrCreate()
     if args.command == "run":
-        result = jobs()[args.job](spark, args.tables_dir)
+        job, options = jobs()[args.job], {}
+        if args.as_of:
+            if "as_of" not in inspect.signature(job).parameters:
+                parser.error(f"{args.job} has no --as-of")
+            options["as_of"] = args.as_of
+        result = job(spark, args.tables_dir, **options)
         if args.output:
             result.write.mode("errorifexists").parquet(args.output)
         else:

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pytest
@@ -10,7 +11,8 @@ from panelspark.session import fresh_database, scratch_dir
 def test_cli_lists_every_table_folder_job():
     names = set(cli.jobs())
     for expected in ("clean_transform", "top_countries_cases", "etl_upsert", "quality_report",
-                     "encrypt_columns", "case_forecast", "stored_metric_audit"):
+                     "encrypt_columns", "case_forecast", "forecast_backtest", "hot_spot_locations",
+                     "location_clustering", "stored_metric_audit"):
         assert expected in names
     assert not names & {"stored", "cleaned", "raw", "upserted_table"}
 
@@ -21,6 +23,15 @@ def test_cli_runs_a_job(spark, tables_dir, capsys):
     assert cli.main(["run", "top_countries_cases", tables_dir, "--show", "2"]) == 0
 
 
+def test_cli_passes_the_last_report_day(spark, tables_dir):
+    out = os.path.join(scratch_dir(spark, "cli-run"), "forecast")
+    assert cli.main(["run", "case_forecast", tables_dir, "--as-of", "2022-01-31", "--output", out]) == 0
+    latest = spark.read.parquet(out).agg({"last_report_date": "max"}).first()[0]
+    assert dt.date(2022, 1, 1) < latest <= dt.date(2022, 1, 31)
+    with pytest.raises(SystemExit):
+        cli.main(["run", "row_count", tables_dir, "--as-of", "2022-01-31"])
+
+
 @pytest.mark.parametrize("merge", [[], ["--merge"]])
 def test_cli_loads_csv_and_keeps_the_checks(spark, capsys, merge):
     folder = scratch_dir(spark, "cli-load")
