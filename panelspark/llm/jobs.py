@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm import exact_dedup, licences, mixing, near_dedup, packing, token_counts, top_k, toxicity, url_filter
+from panelspark.llm import (centroids, exact_dedup, licences, mixing, near_dedup, packing, passages, token_counts, top_k,
+                            toxicity, url_filter)
 
 #: Parts of host names that mark sites as unwanted in the labelled URLs.
 BLOCKED_NAMES = ["adult", "ads-", "bets", "casino", "pills", "spam"]
@@ -74,3 +75,16 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, its class of near duplicates and whether it stays."""
     return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's cluster among eight, with a digest of the cluster's centroid."""
+    clustered = centroids.cluster_vectors(_table(spark, tables_dir, "embeddings"))
+    return clustered.withColumn(
+        "centroid_sha256", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)).drop("centroid")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's size, what repeated passages took of it, and a digest of what remains."""
+    cleaned = passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    return cleaned.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
