@@ -259,8 +259,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     ids = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    found = texts.mapInArrow(_find_runs(length), f"doc_id {ids}, text_key long, start long, windows long, reach long, "
-                                                 "copies long, anchor long, whole long").checkpoint()
+    every = texts.mapInArrow(_find_runs(length), f"doc_id {ids}, text_key long, start long, windows long, reach long, "
+                                                 "copies long, anchor long, whole long")
+    # Most anchors occur once.  Finding them again costs less than keeping all runs.
+    often = every.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor")
+    found = every.join(often, "anchor").checkpoint()
     example = F.struct("doc_id", "text_key", "start", "windows")
     distinct = found.groupBy("anchor", "whole").agg(F.sum("copies").alias("copies"), F.min(example).alias("run"))
     shared = (distinct.groupBy("anchor").agg(F.count("*").alias("runs"), F.min("copies").alias("fewest"))
