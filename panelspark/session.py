@@ -90,12 +90,22 @@ def session_setting(spark: SparkSession, key: str, value: str | None):
             spark.conf.set(key, previous)
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created, through the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(
-        hadoop_path, True)
+def _on_file_system(spark: SparkSession, path: str):
+    """The cluster's file system that holds ``path``, and the path as it names it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run created, through the cluster's file system."""
+    fs, hadoop_path = _on_file_system(spark, path)
+    fs.delete(hadoop_path, True)
+
+
+def child_folders(spark: SparkSession, path: str, holding: str) -> list[str]:
+    """Names of the folders in ``path`` that hold a file named ``holding``; none if it is missing."""
+    fs, found = _on_file_system(spark, f"{path}/*/{holding}")
+    return [status.getPath().getParent().getName() for status in fs.globStatus(found) or []]
 
 
 @contextmanager
@@ -108,4 +118,4 @@ def materialized(df, purpose: str):
     try:
         yield spark.read.parquet(path)
     finally:
-        _delete(spark, path)
+        delete_folder(spark, path)
