@@ -27,7 +27,7 @@ from pyspark.sql import SparkSession
 
 from panelspark import schema as S
 from panelspark.operators.merge import MERGE_KEYS
-from panelspark.plans import analyses, audits, etl, insights, loads, quality, rows
+from panelspark.plans import analyses, audits, derived, etl, insights, loads, quality, rows
 from panelspark.sources.files import read_csv
 from panelspark.sources.versioned import VersionedTable
 from panelspark.streaming.reports import ingest_to_table
@@ -46,7 +46,7 @@ def _is_job(func) -> bool:
 def jobs() -> dict:
     """Every public job over ``(spark, tables_dir)`` of the plan modules, by name."""
     found = {}
-    for module in (analyses, rows, quality, loads, insights, audits):
+    for module in (analyses, rows, quality, loads, insights, audits, derived):
         for name, func in vars(module).items():
             if (_is_job(func) and func.__module__ == module.__name__
                     and not name.startswith("_") and name not in _HELPERS):

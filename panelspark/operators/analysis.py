@@ -78,6 +78,14 @@ def country_summary(df: DataFrame) -> DataFrame:
     )
 
 
+def country_totals(df: DataFrame) -> DataFrame:
+    """Σ new cases and Σ new deaths per country, most cases first (ties by name)."""
+    return (df.groupBy(S.COUNTRY)
+            .agg(F.sum(S.NEW_CONFIRMED).cast("long").alias("total_cases"),
+                 F.sum(S.NEW_DECEASED).cast("long").alias("total_deaths"))
+            .orderBy(F.desc("total_cases"), S.COUNTRY))
+
+
 def weekly_country_trend(df: DataFrame) -> DataFrame:
     """Per country and calendar week (starting Monday): new cases and deaths, and
     the change in cases against the country's previous calendar week.

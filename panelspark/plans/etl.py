@@ -208,6 +208,23 @@ def _load_drop_chunk(spark: SparkSession, drops: DataFrame, table: VersionedTabl
     return versions, validation
 
 
+def rebuild_metrics(spark: SparkSession, table: VersionedTable, as_of: dt.date) -> LoadResult:
+    """Derive totals and rates anew over all rows of ``table`` and store the result as a new version.
+
+    Loads derive them from their own rows alone, so they go stale as the table grows.
+    Rows equal in everything else collapse; rows that only share location and day all stay and
+    count.  A second run changes nothing, and earlier versions stay readable.
+    """
+    rebuilt, transformed = observe_validation(clean_transform(table.read()), as_of)
+    # A table cannot be written from a plan that reads it.
+    with materialized(rebuilt, "rebuilt-metrics") as rows:
+        version = table.commit(rows, "overwrite", "rebuilt metrics")
+    metrics = transformed.get
+    result = LoadResult(stages={"transformed": int(metrics["n_rows"])}, details={"version": version})
+    result.non_negative, result.date_range = validation_reports(spark, metrics)
+    return result
+
+
 def etl_encrypted_parquet(spark: SparkSession, raw: DataFrame, base: str, name: str,
                           run_date: dt.date, key: bytes, as_of: dt.date,
                           columns: Sequence[str] | None = None) -> LoadResult:
