@@ -3,6 +3,7 @@
     spark-submit panelspark/cli.py list
     spark-submit panelspark/cli.py run top_countries_cases /data/reports --output /out/top
     spark-submit panelspark/cli.py load /data/incoming reports_db.reports
+    spark-submit panelspark/cli.py load /data/drops reports_db.history --each-file
     spark-submit panelspark/cli.py ingest /data/drops reports_db.reports /shared/ckpt/reports
 
 ``run`` executes a table-folder job (a folder holding ``<table>.parquet``) and
@@ -56,14 +57,19 @@ def jobs() -> dict:
 
 
 def load(spark: SparkSession, folder: str, table: str, merge: bool = False,
-         as_of: dt.date | None = None) -> None:
+         as_of: dt.date | None = None, each_file: bool = False) -> None:
     """Clean the CSV reports in ``folder`` and replace ``table`` with them, or merge them
-    into it as a new version; line numbers may be missing from the files."""
-    raw = read_csv(spark, folder, optional=[S.LINE_NO])
+    into it as a new version; line numbers may be missing from the files.  With ``each_file``,
+    every file not loaded yet becomes a version of its own, with its own checks."""
     as_of = as_of or dt.date.today()
+    database, _, name = table.rpartition(".")
+    target = VersionedTable(spark, name, MERGE_KEYS, database=database or None)
+    if each_file:
+        etl.load_csv_folder(spark, folder, target, as_of)
+        target.checks().orderBy(S.FILE_NAME, "check", "column_name").show(truncate=False)
+        return
+    raw = read_csv(spark, folder, optional=[S.LINE_NO])
     if merge:
-        database, _, name = table.rpartition(".")
-        target = VersionedTable(spark, name, MERGE_KEYS, database=database or None)
         result = etl.etl_upsert(spark, raw, target, as_of, label=folder)
     else:
         result = etl.etl_full_refresh(spark, raw, table, as_of)
@@ -88,6 +94,8 @@ def main(argv: list[str] | None = None) -> int:
     csv.add_argument("table")
     csv.add_argument("--merge", action="store_true",
                      help="merge by location and day as a new version instead of replacing the table")
+    csv.add_argument("--each-file", action="store_true",
+                     help="merge each new file as a version of its own, in order of arrival")
     csv.add_argument("--as-of", type=dt.date.fromisoformat,
                      help="last valid report day (default: today)")
     ingest = sub.add_parser("ingest", help="stream drop files into a table")
@@ -118,7 +126,7 @@ def main(argv: list[str] | None = None) -> int:
         else:
             result.show(args.show, truncate=False)
     elif args.command == "load":
-        load(spark, args.folder, args.table, args.merge, args.as_of)
+        load(spark, args.folder, args.table, args.merge, args.as_of, args.each_file)
     else:
         ingest_to_table(spark, args.folder, args.table, args.checkpoint,
                         state_partitions=args.state_partitions,

@@ -11,6 +11,7 @@ errors propagate.
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -25,8 +26,8 @@ from panelspark.operators.protect import encrypt_columns
 from panelspark.operators.quality import EPOCH_START
 from panelspark.operators.transform import clean_transform
 from panelspark.session import materialized
-from panelspark.sources.files import write_parquet_dated
-from panelspark.sources.tables import append_table, overwrite_table
+from panelspark.sources.files import list_csv, read_csv, write_parquet_dated
+from panelspark.sources.tables import append_table, overwrite_table, table_exists
 from panelspark.sources.versioned import VersionedTable, new_batch
 
 
@@ -154,8 +155,9 @@ def upsert_drop_files(spark: SparkSession, drops: DataFrame, table: VersionedTab
     in one Spark job), each under its own version, which equals loading them
     one after another; every chunk is logged before the next starts, so a
     long backfill keeps its progress.  Rows of repeated keys go to
-    ``<table>__quarantine`` with the version of their file.  Per-file
-    validation comes back in ``details['validation']``.
+    ``<table>__quarantine`` with the version of their file, and six validation
+    results per file to ``<table>__checks`` (see :func:`file_checks`); those of this
+    run also come back in ``details['validation']``.
     """
     table.create_if_absent(T.StructType([T.StructField(S.FILE_NAME, T.StringType())]
                                         + list(S.CLEAN_REPORT_SCHEMA.fields)))
@@ -187,27 +189,64 @@ def _load_drop_chunk(spark: SparkSession, drops: DataFrame, table: VersionedTabl
                                    f"{S.FILE_NAME} string, _load long")
     rows = drops.join(ranked, S.FILE_NAME)
     cleaned = clean_transform(rows, batch_columns=[S.FILE_NAME, "_load"])
-    day = F.col(S.DATE)
-    outside = day.isNotNull() & ((day < F.lit(EPOCH_START)) | (day > F.lit(as_of)))
     with materialized(cleaned, "drop-files-source") as source:
         mergeable, quarantined = split_repeated(source, ["_load", *MERGE_KEYS])
         base, batch = table.latest_version(), new_batch()
         table.set_aside(quarantined.withColumn("_version", (F.col("_load") + F.lit(base)).cast("long"))
                         .select(*schema_fields, "_version"), batch)
-        # One row per file of the chunk: kept as a small local result, since the
+        # Six short rows per file of the chunk: kept as a small local result, since the
         # materialised source goes away with this block.
-        per_file = source.groupBy(S.FILE_NAME).agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            *[F.count_if(F.col(c) < 0).alias(f"negative_{c}")
-              for c in S.NON_NEGATIVE_MEASURES],
-            F.count_if(outside).alias("out_of_range"))
-        validation = spark.createDataFrame(per_file.collect(), per_file.schema)
+        checks = file_checks(source, quarantined, as_of)
+        validation = spark.createDataFrame(checks.collect(), checks.schema)
+        table.keep_checks(validation, batch)
         # Logged last: a file counts as loaded only once everything about it is stored.
         versions = table.commit_many(mergeable.select(*schema_fields, "_load"), "_load",
                                      "merge", labels, batch)
     return versions, validation
 
 
+def file_checks(cleaned: DataFrame, quarantined: DataFrame, as_of: dt.date) -> DataFrame:
+    """Validation results per ``file_name``: ``check``, ``column_name``, ``n_violations``, ``passed``.
+
+    ``negative``: rows below zero per measure.  ``date_range``: days before 2020 or after
+    ``as_of``.  ``repeated_key``: rows quarantined for a location and day that the file repeats.
+    """
+    day = F.col(S.DATE)
+    outside = day.isNotNull() & ~day.between(F.lit(EPOCH_START), F.lit(as_of))
+    found = cleaned.select(S.FILE_NAME, F.lit(0).alias("repeated"), outside.cast("int").alias("outside"),
+                           *((F.col(c) < 0).cast("int").alias(c) for c in S.NON_NEGATIVE_MEASURES))
+    again = quarantined.select(S.FILE_NAME, F.lit(1).alias("repeated"),
+                               *(F.lit(0).alias(c) for c in ("outside", *S.NON_NEGATIVE_MEASURES)))
+    kinds = [("negative", c, c) for c in S.NON_NEGATIVE_MEASURES]
+    kinds += [("date_range", S.DATE, "outside"), ("repeated_key", S.LOCATION, "repeated")]
+    results = F.explode(F.array(*(F.struct(F.lit(check).alias("check"), F.lit(column).alias("column_name"),
+                                           F.col(value).alias("n_violations")) for check, column, value in kinds)))
+    return (found.union(again).groupBy(S.FILE_NAME).agg(*(F.sum(value).alias(value) for _, _, value in kinds))
+            .select(S.FILE_NAME, results.alias("_")).select(S.FILE_NAME, "_.*")
+            .withColumn("passed", F.col("n_violations") == 0))
+
+
+def load_csv_folder(spark: SparkSession, folder: str, table: VersionedTable, as_of: dt.date,
+                    files_per_job: int | None = None) -> LoadResult:
+    """Load every CSV file under ``folder`` into ``table`` as :func:`upsert_drop_files` does.
+
+    Files count by their name below ``folder`` and arrive in order of modification time.  Each
+    failed check of a newly loaded file is shown as a warning; none stops the load.
+    ``table.checks()`` returns the results of all files loaded so far.
+    """
+    files = list_csv(spark, folder)
+    if table_exists(spark, table.name):  # a rerun reads new files only
+        files = files.join(table.history().select(F.col("label").alias(S.FILE_NAME)), S.FILE_NAME, "left_anti")
+    paths = [row.path for row in files.select("path").collect()]
+    result = upsert_drop_files(spark, read_csv(spark, folder, per_file=True, files=paths), table, as_of, files_per_job)
+    validation = result.details["validation"]
+    if validation is not None:
+        for row in validation.where("not passed").orderBy(S.FILE_NAME, "check", "column_name").collect():
+            warnings.warn(f"{row.file_name}: {row.n_violations} rows fail the check {row.check} of {row.column_name}",
+                          stacklevel=2)
+    return result
+
+
 def rebuild_metrics(spark: SparkSession, table: VersionedTable, as_of: dt.date) -> LoadResult:
     """Derive totals and rates anew over all rows of ``table`` and store the result as a new version.
 

@@ -5,14 +5,17 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import os
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+import re
+from collections.abc import Mapping, Sequence
+from itertools import islice
+from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelspark import schema as S
+from panelspark.session import session_setting
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -30,37 +33,56 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(tables_dir, name))
 
 
-def _first_line(spark: SparkSession, path: str) -> str:
-    """First line of a file, read through the cluster's Hadoop file system and
-    decompressed as Spark would, by the file's extension."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(hadoop_path)
-    stream = hadoop_path.getFileSystem(conf).open(hadoop_path)
-    try:
-        if codec is not None:
-            stream = codec.createInputStream(stream)
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine() or ""
-    finally:
-        stream.close()
-
-
-def csv_layouts(spark: SparkSession, path: str, schema: T.StructType,
-                optional: Sequence[str] = ()) -> dict[tuple[str, ...], list[str]]:
+def file_path() -> Column:
+    """The file that a row was read from, as readers take it."""
+    # The metadata column escapes characters as URLs do, but leaves plus signs as they are.
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
+def relative_name(folder: str) -> Column:
+    """Path below ``folder`` of the file that a row was read from."""
+    parsed = urlparse(folder)
+    location = parsed.netloc + parsed.path if parsed.scheme else os.path.abspath(folder)
+    # The scheme and slashes before the location vary ("file:/", "file:///").
+    below = "^[^/]*/*" + re.escape(location.strip("/")) + "/(.*)$"
+    return F.regexp_extract(file_path(), below, 1)
+
+
+#: Beyond any file's size: a scan planned with it gives every file a task of its own.
+_WHOLE_FILE = str(1 << 50)
+
+
+PER_FILE = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv*"}
+
+
+def list_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` (below ``folder``), ``file_time`` and ``path`` of every CSV file that is not empty; none is opened."""
+    return spark.read.format("binaryFile").options(**PER_FILE).load(folder).select(
+        relative_name(folder).alias(S.FILE_NAME), F.col("modificationTime").alias(S.FILE_TIME), file_path().alias("path"))
+
+
+def _header_lines(spark: SparkSession, path: str | list[str], options: Mapping) -> list[tuple[str, str]]:
+    """Every file under ``path`` with its first line; empty files are left out.
+
+    A task opens one file and stops after a line, so the cost grows with the number of files,
+    not with their size.  Spark decompresses files by their extension.
+    """
+    with (session_setting(spark, "spark.sql.files.maxPartitionBytes", _WHOLE_FILE),
+          session_setting(spark, "spark.sql.files.openCostInBytes", _WHOLE_FILE)):
+        lines = spark.read.options(**options).text(path).select(file_path(), "value")
+        return [tuple(row) for row in lines.rdd.mapPartitions(lambda rows: islice(rows, 1)).collect()]
+
+
+def csv_layouts(spark: SparkSession, path: str | list[str], schema: T.StructType, optional: Sequence[str] = (),
+                options: Mapping = {}) -> dict[tuple[str, ...], list[str]]:
     """Group the CSV files under ``path`` by header layout (column names in file order).
 
-    Only the header line of each file is read, on the driver: the cost grows
-    with the number of files, not with their size.  Raises ``ValueError`` when
-    a header does not name exactly the schema's columns; ``optional`` ones may be missing.
+    Raises ``ValueError`` when a header does not name exactly the schema's columns;
+    ``optional`` ones may be missing.
     """
     expected = set(schema.fieldNames())
     layouts: dict[tuple[str, ...], list[str]] = {}
-    files = spark.read.text(path).inputFiles()
-    with ThreadPoolExecutor(max_workers=16) as pool:
-        headers = list(pool.map(lambda f: _first_line(spark, f), files))
-    for file, header in zip(files, headers):
+    for file, header in _header_lines(spark, path, options):
         names = tuple(next(csv.reader([header]), []))
         if set(names) | set(optional) != expected or len(names) != len(set(names)):
             raise ValueError(
@@ -70,8 +92,8 @@ def csv_layouts(spark: SparkSession, path: str, schema: T.StructType,
     return layouts
 
 
-def read_csv(spark: SparkSession, path: str,
-             schema: T.StructType = S.RAW_REPORT_SCHEMA, optional: Sequence[str] = ()) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType = S.RAW_REPORT_SCHEMA,
+             optional: Sequence[str] = (), per_file: bool = False, files: list[str] | None = None) -> DataFrame:
     """Read CSV files with a header and a declared schema, binding columns by name.
 
     Files are grouped by header layout; each group is read with the declared
@@ -82,21 +104,29 @@ def read_csv(spark: SparkSession, path: str,
     declared schema spares the extra pass that type inference needs.  Empty
     text reads as NULL, and so do ``optional`` columns (names of the schema) that a
     file lacks.
+
+    With ``per_file``, folders inside ``path`` are read too, and every row carries its file's
+    ``file_name`` (path below ``path``) and ``file_time`` (modification time).  ``files`` narrows the
+    read to some files under ``path``.
     """
-    layouts = csv_layouts(spark, path, schema, optional)
+    options = PER_FILE if per_file else {}
+    source = [relative_name(path).alias(S.FILE_NAME),
+              F.col("_metadata.file_modification_time").alias(S.FILE_TIME)] if per_file else []
+    wanted = path if files is None else files
+    layouts = csv_layouts(spark, wanted, schema, optional, options) if wanted else {}
     if not layouts:
-        return spark.createDataFrame([], schema)
+        extra = [T.StructField(S.FILE_NAME, T.StringType()), T.StructField(S.FILE_TIME, T.TimestampType())]
+        return spark.createDataFrame([], T.StructType((extra if per_file else []) + list(schema)))
     parts = []
-    for names, files in layouts.items():
+    for names, alike in layouts.items():
         layout = T.StructType([schema[n] for n in names])
-        source = path if len(layouts) == 1 else files
-        parts.append(spark.read.schema(layout)
+        parts.append(spark.read.schema(layout).options(**options)
                      .option("header", True)
                      .option("enforceSchema", False)
                      .option("mode", "FAILFAST")
-                     .csv(source)
-                     .select(*[F.col(f.name) if f.name in names
-                               else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]))
+                     .csv(wanted if len(layouts) == 1 else alike)
+                     .select(*source, *[F.col(f.name) if f.name in names
+                                        else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -14,10 +14,7 @@ micro-batch, and the file source never reads a committed file twice.
 
 from __future__ import annotations
 
-import os
-import re
 from collections.abc import Callable
-from urllib.parse import urlparse
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +27,7 @@ from panelspark import schema as S
 from panelspark.functions.rates import guarded_rate
 from panelspark.operators.clean import clean_rows
 from panelspark.session import session_setting
+from panelspark.sources.files import relative_name
 from panelspark.streaming import state as running_state
 
 cloudpickle.register_pickle_by_value(running_state)
@@ -43,14 +41,6 @@ RUNNING_OUTPUT = T.StructType(
        T.StructField(S.IS_LATE, T.BooleanType())])
 
 
-def _relative_pattern(folder: str) -> str:
-    """Regex capturing a file's path below ``folder`` from its full URI."""
-    parsed = urlparse(folder)
-    location = parsed.netloc + parsed.path if parsed.scheme else os.path.abspath(folder)
-    # The scheme and slashes before the location vary ("file:/", "file:///").
-    return "^[^/]*/*" + re.escape(location.strip("/")) + "/(.*)$"
-
-
 def read_drops(spark: SparkSession, folder: str, schema: T.StructType = S.RAW_REPORT_SCHEMA,
                files_per_batch: int | None = 1, max_file_age: str = "365000d") -> DataFrame:
     """Stream the CSV drop files under ``folder`` with a fixed schema.
@@ -72,8 +62,7 @@ def read_drops(spark: SparkSession, folder: str, schema: T.StructType = S.RAW_RE
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.csv(folder)
-    relative = F.regexp_extract(F.col("_metadata.file_path"), _relative_pattern(folder), 1)
-    return stream.select(relative.alias(S.FILE_NAME),
+    return stream.select(relative_name(folder).alias(S.FILE_NAME),
                          F.col("_metadata.file_modification_time").alias(S.FILE_TIME),
                          *schema.fieldNames())
 

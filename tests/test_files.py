@@ -6,7 +6,7 @@ import pytest
 
 from panelspark import schema as S
 from panelspark.session import scratch_dir
-from panelspark.sources.files import read_csv, read_parquet, write_parquet_dated
+from panelspark.sources.files import list_csv, read_csv, read_parquet, write_parquet_dated
 
 HEADER = ",".join(S.RAW_REPORT_SCHEMA.fieldNames())
 LINE = "1,2021-01-01,US_01_0000001, Bérénie,1000,10,,5000,,,1.0,,,,,-3.0"
@@ -95,3 +95,18 @@ def test_optional_columns_may_be_missing(spark):
     assert len({tuple(r)[1:] for r in rows}) == 1
     with pytest.raises(ValueError):
         read_csv(spark, folder)
+
+
+def test_a_folder_read_per_file_names_its_files(spark):
+    folder = os.path.join(scratch_dir(spark, "csv-test"), "per file")
+    _write(os.path.join(folder, "feed 1+%"), "a.csv", HEADER + "\n" + LINE + "\n" + LINE + "\n")
+    _write(os.path.join(folder, "feed2"), "b.csv", HEADER.split(",", 1)[1] + "\n" + LINE.split(",", 1)[1] + "\n")
+    _write(folder, "empty.csv", "")
+    _write(folder, "notes.txt", "not a report")
+    rows = read_csv(spark, folder, optional=[S.LINE_NO], per_file=True).collect()
+    listed = {row.file_name: row.file_time for row in list_csv(spark, folder).collect()}
+    assert len(rows) == 3 and len(listed) == 2
+    assert {(row.file_name, row.file_time) for row in rows} == set(listed.items())
+    only = [row.path for row in list_csv(spark, folder).where("file_name = 'feed2/b.csv'").collect()]
+    assert read_csv(spark, folder, optional=[S.LINE_NO], per_file=True, files=only).count() == 1
+    assert read_csv(spark, folder, per_file=True, files=[]).count() == 0

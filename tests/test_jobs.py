@@ -1,8 +1,12 @@
 import datetime as dt
+import os
 
+import pytest
+
+from panelspark import schema as S
 from panelspark.operators.transform import clean_transform
 from panelspark.plans import etl, loads
-from panelspark.session import fresh_database
+from panelspark.session import fresh_database, scratch_dir
 from panelspark.sources.files import read_table
 from panelspark.sources.versioned import VersionedTable
 
@@ -115,3 +119,35 @@ def test_layered_rerun_replaces_every_layer(spark, tables_dir):
     second = sorted(map(tuple, etl.etl_layered(spark, raw, db).collect()))
     assert first == second
     assert spark.table(f"`{db}`.`bronze_reports`").count() == raw.count()
+
+
+def test_csv_folder_keeps_checks_of_every_file(spark):
+    # Drop files made up for the test.
+    folder = scratch_dir(spark, "csv-folder-test")
+    names = S.RAW_REPORT_SCHEMA.fieldNames()
+
+    def write(name, second, lines):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(",".join(names) + "\n")
+            for number, (day, location, cases) in enumerate(lines):
+                values = {"line_no": number, "date": day, "location_key": location, "new_confirmed": cases}
+                f.write(",".join(str(values.get(name, "")) for name in names) + "\n")
+        os.utime(os.path.join(folder, name), (second, second))
+
+    def failed(table):
+        return {(r.file_name, r.check, r.column_name, r.n_violations) for r in table.checks().where("not passed").collect()}
+
+    write("b.csv", 1_600_000_000, [("2021-01-01", "A", 5), ("2021-01-01", "B", 1), ("2021-01-01", "B", 2)])
+    table = VersionedTable(spark, "t", keys=["location_key", "date"], database=fresh_database(spark, "folder_test"))
+    with pytest.warns(UserWarning, match="b.csv: 2 rows fail the check repeated_key of location_key"):
+        etl.load_csv_folder(spark, folder, table, AS_OF)
+    write("a.csv", 1_600_000_100, [("2021-01-01", "A", -6), ("2031-01-01", "C", 1)])
+    with pytest.warns(UserWarning, match="a.csv: 1 rows fail the check negative of new_confirmed"):
+        assert etl.load_csv_folder(spark, folder, table, AS_OF).details["versions"] == [2]
+    expected = {("b.csv", "repeated_key", "location_key", 2), ("a.csv", "negative", "new_confirmed", 1),
+                ("a.csv", "negative", "total_cases", 1), ("a.csv", "date_range", "date", 1)}
+    rows = _rows(table.read())
+    for _ in range(2):  # a second run changes neither table nor results
+        assert failed(table) == expected and table.checks().count() == 12
+        assert _rows(table.read()) == rows and len(rows) == 2
+        assert etl.load_csv_folder(spark, folder, table, AS_OF).details["versions"] == []
