@@ -5,7 +5,7 @@ automaton.  Streaming a text through it yields matching statistics: at each
 word, the longest run of words ending there that stands in some notice.  Runs
 of at least ``MIN_RUN`` words that follow each other in both the text and a
 notice are chained into one span, and the share of the notice that a span
-covers decides whether the text carries that licence.
+covers decides whether the text carries that licence.  One-line notices must stand there whole.
 
 Only runs of three words or more matter, so the automaton is entered where three
 successive words also stand together in a notice; every other word of a text is
@@ -94,6 +94,12 @@ NOTICES = [
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("mpl-2", """if a copy of the mpl was not distributed with this file you can obtain one at https mozilla
         org mpl 2 0"""),
+    ("gpl-3", "gnu general public license version 3"),
+    ("gpl-3", "gnu general public license v3"),
+    ("gpl-2", "gnu general public license version 2"),
+    ("gpl-2", "gnu general public license v2"),
+    ("cc-by", "licensed under cc by 4 0"),
+    ("cc-by", "creative commons attribution 4 0 international license"),
     ("cc-by-nc", "licensed under cc by nc 4 0"),
     ("cc-by-nc", "creative commons attribution noncommercial 4 0 international license"),
     ("cc-by-sa", "licensed under cc by sa 4 0"),
@@ -102,6 +108,8 @@ NOTICES = [
 MIN_RUN = 3
 MAX_GAP = 12
 MIN_COVER = 0.6
+#: Notices of fewer words count only where they stand whole: their parts are ordinary phrases.
+SHORT_NOTICE = 16
 
 SCHEMA = """doc_id long, n_words long, n_phrases long, first_word long, last_word long,
     phrase_labels array<string>, labels array<string>, score double,
@@ -237,7 +245,8 @@ class LicenceAutomaton:
             label, words = self.notices[number]
             for chain in chains:
                 cover = min(1.0, chain["covered"] / len(words))
-                if cover >= MIN_COVER:
+                whole = cover == 1 and chain["last"] - chain["first"] + 1 == len(words)
+                if whole or cover >= MIN_COVER and len(words) >= SHORT_NOTICE:
                     at = (label, chain["first"], chain["last"])
                     found[at] = max(cover, found.get(at, 0.0))
         named = {label for _, label in phrases}

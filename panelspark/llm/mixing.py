@@ -16,12 +16,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.llm.selection import free_names
 from panelspark.session import checkpoint_root
 
 #: Sources up to this number are sent to every executor; more are joined by shuffling.
 FEW_SOURCES = 10_000
 
 
+#: Larger means are drawn as sums of draws with equal means up to this one, which keeps each table short.
+LARGEST_MEAN = 64.0
+
+
 def poisson_cdf(mean: float) -> list[float]:
     """P(copies <= k) for k = 0, 1, ... up to where the rest is below 1e-15."""
     if mean <= 0:
@@ -33,7 +38,8 @@ def poisson_cdf(mean: float) -> list[float]:
 
 def source_rates(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
                  flatten: float = 0.5, epochs: float = 1.0) -> DataFrame:
-    """Per source: its characters, target share, mean repetition and the distribution.
+    """Per source: its characters, target share, mean repetition, and the distribution of each
+    of the ``draws`` that add up to a document's copies.
 
     ``weights`` maps sources to relative weights; sources it leaves out get 0.
     Without it a source weighs its characters to the power ``flatten``.  The
@@ -55,11 +61,12 @@ def source_rates(docs: DataFrame, weights: Mapping[str | None, float] | None = N
         for batch in batches:
             batch["share"] = batch["weight"] / weight if weight else 0.0
             batch["repetition"] = epochs * chars * batch["share"] / batch["chars"]
-            batch["cdf"] = batch["repetition"].map(poisson_cdf)
-            yield batch[["source", "chars", "share", "repetition", "cdf"]]
+            batch["draws"] = np.maximum(np.ceil(batch["repetition"] / LARGEST_MEAN), 1).astype(np.int32)
+            batch["cdf"] = (batch["repetition"] / batch["draws"]).map(poisson_cdf)
+            yield batch[["source", "chars", "share", "repetition", "draws", "cdf"]]
 
     return weighed.mapInPandas(
-        rates, "source string, chars long, share double, repetition double, cdf array<double>")
+        rates, "source string, chars long, share double, repetition double, draws int, cdf array<double>")
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
@@ -74,17 +81,24 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.drop("copy", "repetition", "shuffle_key")
+    source, own, draws, cdf, place = free_names(docs, "rate_source", "own_hash", "draws", "cdf", "place")
     rates = source_rates(docs, weights, flatten, epochs).select(
-        F.col("source").alias("_source"), "repetition", "cdf").checkpoint()
+        F.col("source").alias(source), "repetition", F.col("draws").alias(draws), F.col("cdf").alias(cdf)).checkpoint()
     if rates.count() <= FEW_SOURCES:
-        rates = F.broadcast(rates)
-    own = F.xxhash64(F.lit(seed), "doc_id", "text")
-    chance = F.shiftrightunsigned(own, 11) * F.lit(2.0 ** -53)
-    copies = F.size(F.filter("cdf", lambda below: below <= F.col("_chance")))
+        rates = F.broadcast(rates)  # short rows, whatever the repetition
+
+    def drawn(number):
+        """Copies by one draw: how much of the distribution lies below a number hashed from the document."""
+        hashed = F.when(number == 0, F.col(own)).otherwise(F.xxhash64(own, number))
+        chance = F.shiftrightunsigned(hashed, 11) * F.lit(2.0 ** -53)
+        return F.size(F.filter(cdf, lambda below: below <= chance))
+
+    copies = F.when(F.col(draws) == 1, drawn(F.lit(0))).otherwise(F.aggregate(
+        F.sequence(F.lit(0), F.col(draws) - 1), F.lit(0), lambda total, number: total + drawn(number)))
     key = F.xxhash64(F.lit(~seed), "doc_id", "text", "copy")
-    return (docs.withColumn("_chance", chance)
-            .join(rates, F.col("source").eqNullSafe(F.col("_source")))
+    return (docs.withColumn(own, F.xxhash64(F.lit(seed), "doc_id", "text"))
+            .join(rates, F.col("source").eqNullSafe(F.col(source)))
             .select(*docs.columns, "repetition",
-                    F.posexplode(F.array_repeat(F.lit(0), copies)).alias("copy", "_"))
-            .drop("_").withColumn("shuffle_key", key)
+                    F.posexplode(F.array_repeat(F.lit(0), copies)).alias("copy", place))
+            .drop(place).withColumn("shuffle_key", key)
             .repartition("shuffle_key").sortWithinPartitions("shuffle_key"))

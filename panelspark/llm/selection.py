@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,17 +13,43 @@ def text_key() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
+def free_names(docs: DataFrame, *wanted: str) -> list[str]:
+    """Names like ``wanted`` that no column of ``docs`` has, in any case."""
+    taken = {name.lower() for name in docs.columns}
+    found = []
+    for name in wanted:
+        while name.lower() in taken:
+            name = f"_{name}"
+        taken.add(name.lower())
+        found.append(name)
+    return found
+
+
 def keep_decided(docs: DataFrame, decided: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose row in ``decided`` (``doc_id``, ``text_key``, ``kept``) was kept.
 
-    Rows equal in id and text are interchangeable: if one of them was kept, one stays.
+    Rows equal in id and text, NULL counting as empty, are interchangeable: if one of them was
+    kept, one stays.  All columns of ``docs`` stay as they are, whatever their names.
     """
-    verdicts = (decided.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-                .agg(F.max("kept").alias("_kept"), F.count("*").alias("_rows"))
-                .where("not _kept or _rows > 1").checkpoint())
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key"))
-    unique = docs.join(verdicts, same, "left_anti")
-    repeated = verdicts.where("_kept")
+    id_name, key_name, rows_name = free_names(docs, "id", "key", "rows")
+    verdicts = (decided.groupBy(F.col("doc_id").alias(id_name), F.col("text_key").alias(key_name))
+                .agg(F.max("kept").alias("kept"), F.count("*").alias(rows_name))
+                .where(~F.col("kept") | (F.col(rows_name) > 1)).checkpoint())
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col(id_name)) & (text_key() == F.col(key_name))
+    unique = docs.join(verdicts.drop("kept"), same, "left_anti")
+    repeated = verdicts.where("kept").drop("kept")
     if repeated.isEmpty():
         return unique
-    return unique.union(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    again = docs.join(repeated, same, "left_semi").withColumn(key_name, text_key())
+    return unique.union(again.dropDuplicates(["doc_id", key_name]).drop(key_name))
+
+
+def with_own_columns(docs: DataFrame, added: list[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step(docs)`` with the columns of ``docs`` alone, where ``step`` adds columns named ``added``.
+
+    Columns of ``docs`` with such names are kept out of its way and come back unchanged.
+    """
+    clashing = [name for name in docs.columns if name in added]
+    others = dict(zip(clashing, free_names(docs, *clashing)))
+    done = step(docs.withColumnsRenamed(others))
+    return done.select(*(F.col(others.get(name, name)).alias(name) for name in docs.columns))

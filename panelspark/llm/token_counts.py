@@ -155,9 +155,11 @@ def piece_starts(data: np.ndarray, starts: np.ndarray, classes: CharacterClasses
     after = STEP[moves[ends]]
     begins[ends] |= (after == QUOTE_TWO) | (after == QUOTE_ELL)
     found = at[begins]
-    for first, last in special:
-        found = found[(found <= first) | (found >= last)]
-    return found
+    if not special:
+        return found
+    first, last = np.array(special).T  # in order, and apart
+    before = np.searchsorted(first, found) - 1
+    return found[(before < 0) | (found >= last[before])]
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024) -> DataFrame:

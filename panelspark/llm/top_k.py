@@ -149,10 +149,10 @@ def top_k(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     sent = (queries.join(blocks, "parts")
             .where(F.col("norm") * F.col("longest") * (1 + 1e-9) >= F.col("least"))
             .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    dealt = (base.select(*kept, "bucket").join(blocks, ["parts", "bucket"]).join(groups, "parts")
-             .withColumn("block", F.pmod(F.xxhash64("row"), "blocks"))
-             .withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))))
     key = ["parts", "bucket", "block", "group"]
+    # A block goes only to groups that still have queries for it.
+    dealt = (base.select(*kept, "bucket").join(blocks, ["parts", "bucket"])
+             .withColumn("block", F.pmod(F.xxhash64("row"), "blocks")).join(sent.select(*key).distinct().toDF(*key), key[:3]))
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:

@@ -133,11 +133,20 @@ def train_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     Labels say only whether a text is toxic, so toxic texts are graded 1 to ``grades`` by
     how often they use words typical of toxic texts.  Labels that are NULL or
     contradict each other are left out.  Without toxic labels nothing is toxic.
+
+    Of more than ``sample_rows`` labels, toxic and other ones are sampled apart, up to half of the
+    rows each, so that a rare class is never missed; thresholds are then moved to the true shares.
     """
     checkpoint_root(docs.sparkSession)
     clear = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id")
              .agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("_most")).where("toxic = _most"))
-    chosen = clear.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select("doc_id", (F.col("toxic") > 0).alias("toxic"))
+    clear = clear.select("doc_id", (F.col("toxic") > 0).alias("toxic"))
+    labelled = {row.toxic: row["count"] for row in clear.groupBy("toxic").count().collect()}
+    few = min(labelled.get(True, 0), labelled.get(False, 0), sample_rows // 2)
+    rows_of = {kind: min(number, sample_rows - few) for kind, number in labelled.items()}
+    parts = [clear.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(number)
+             for kind, number in rows_of.items()] or [clear]
+    chosen = parts[0].union(parts[-1]) if len(parts) == 2 else parts[0]
     sample = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
               .join(F.broadcast(chosen), "doc_id")  # bounded by sample_rows
               .groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("key", F.xxhash64("text")).checkpoint())
@@ -176,7 +185,8 @@ def train_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     grade = np.where(is_toxic, 1 + np.searchsorted(cuts, uses), 0)
     grade = np.unique(grade, return_inverse=True)[1]  # without gaps
     weights, thresholds = fit_grades(text, feature, np.log1p(places), grade, len(features))
-    return SeverityModel(features, weights, thresholds)
+    kept_share = {kind: rows_of[kind] / labelled[kind] for kind in labelled}
+    return SeverityModel(features, weights, thresholds + np.log(kept_share[True] / kept_share[False]))
 
 
 def grade_toxicity(docs: DataFrame, model: SeverityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:

@@ -87,12 +87,19 @@ class UrlModel:
         self.overall = counts.agg(F.coalesce(F.sum("blocked") / F.sum("urls"), F.lit(0.0))).first()[0]
         self.rates = {(suffix, name): materialize(blocked_rates(counts, suffix, name, self.overall), "url-rates")
                       for suffix, name in (("_top", "top_blocked"), ("_domain", "domain_blocked"))}
-        sample = lexical_features(labelled.orderBy(F.xxhash64("url"), "url").limit(sample_rows)).drop("url").checkpoint()
-        kinds, rows = sample.agg(F.count_distinct("label"), F.count("*")).first()
+        # Half of the sample for each label, so that a rare one is never missed; weights restore the shares.
+        kept = [labelled.where(F.col("label") == label).orderBy(F.xxhash64("url"), "url").limit(sample_rows // 2)
+                for label in (0.0, 1.0)]
+        sample = lexical_features(kept[0].union(kept[1])).drop("url").checkpoint()
+        of_label = F.when(F.col("label") == 1, self.overall).otherwise(1 - self.overall)
+        blocked, rows = sample.agg(F.coalesce(F.sum("label"), F.lit(0.0)), F.count("*")).first()
+        kinds = (0 < blocked) + (blocked < rows)
+        of_sample = F.when(F.col("label") == 1, F.lit(blocked / max(rows, 1))).otherwise(1 - blocked / max(rows, 1))
+        sample = sample.withColumn("weight", of_label / of_sample)
         self.model = None
         if kinds == 2:
-            train = self._assembled(sample).select("features", "label").repartition(1 + rows // 5000)
-            self.model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1).fit(train)
+            train = self._assembled(sample).select("features", "label", "weight").repartition(1 + rows // 5000)
+            self.model = GBTClassifier(maxIter=trees, maxDepth=depth, weightCol="weight", seed=1).fit(train)
 
     def _assembled(self, rows: DataFrame) -> DataFrame:
         for (suffix, name), rates in self.rates.items():

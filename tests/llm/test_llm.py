@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -74,7 +75,29 @@ def test_later_parts_of_a_notice_name_its_licence(spark):
     for label, text in licences.NOTICES:  # no part of one licence reads as another's
         spans = {}
         automaton.scan(0, text.split(), [], spans)
-        assert {x.split("-")[0] for x in automaton.report([], spans)["labels"]} == {label.split("-")[0]}, text
+        assert automaton.report([], spans)["labels"] == [label], text
+
+
+def test_ordinary_phrases_and_other_licences_get_no_wrong_label(spark):
+    texts = {
+        "The album was released under the name Blue.": [],
+        "licensed under the GNU General Public License version 2": ["gpl-2"],
+        "Creative Commons Attribution 4.0 International License": ["cc-by"],
+        "Creative Commons Attribution-NonCommercial 4.0 International License": ["cc-by-nc"],
+        "licensed under the terms of the new contract, version 2.0 of it": [],
+        "the software is provided as is": [],
+    }
+    found = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {list(texts)[row.doc_id]: row.labels for row in found.collect()} == texts
+
+
+def test_many_special_strings_take_no_longer_each(spark):
+    file, library = tokenizer("byte_bpe_50k.json")
+    texts = ["<|endoftext|>a" * 80_000, "it's <|endoftext|><|endoftext|>  b <|endoftext"]
+    started = time.monotonic()
+    rows = token_counts.count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), file).collect()
+    assert time.monotonic() - started < 20
+    assert {row.n_tokens for row in rows} == {160_000, len(library.encode(texts[1], add_special_tokens=False).ids)}
 
 
 def test_matching_statistics_are_the_longest_runs():
