@@ -27,8 +27,8 @@ from panelspark.llm.tokens import TokenTable, share_tokenizer
 from panelspark.session import checkpoint_root
 
 END_ID = 0
-#: Pieces of one length that one task numbers.
-GROUP_ROWS = 20_000
+#: Tokens of pieces of one length that one task numbers.
+GROUP_TOKENS = 1 << 22
 
 
 class Plan:
@@ -191,7 +191,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     counts = {row.length: row["count"] for row in pieces.groupBy("length").count().collect()}
     plan = Plan(counts, capacity)
     groups = pieces.sparkSession.createDataFrame(
-        [(length, 1 + rows // GROUP_ROWS) for length, rows in counts.items()] or [(0, 1)],
+        [(length, 1 + rows * length // GROUP_TOKENS) for length, rows in counts.items()] or [(0, 1)],
         "length long, groups long")
     dealt = (pieces.join(groups, "length")
              .withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), "groups")).drop("groups")
