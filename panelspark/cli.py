@@ -128,12 +128,15 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "load":
         load(spark, args.folder, args.table, args.merge, args.as_of, args.each_file)
     else:
-        ingest_to_table(spark, args.folder, args.table, args.checkpoint,
-                        state_partitions=args.state_partitions,
-                        files_per_batch=args.files_per_batch,
-                        watermark_delay=args.watermark,
-                        trigger={"processingTime": args.every} if args.every else None
-                        ).awaitTermination()
+        queries = ingest_to_table(spark, args.folder, args.table, args.checkpoint,
+                                  state_partitions=args.state_partitions,
+                                  files_per_batch=args.files_per_batch,
+                                  watermark_delay=args.watermark,
+                                  trigger={"processingTime": args.every} if args.every else None)
+        if args.every:
+            spark.streams.awaitAnyTermination()
+            for query in queries:  # one alone would leave the tables apart
+                query.stop()
     return 0
 
 

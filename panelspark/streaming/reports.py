@@ -28,17 +28,14 @@ from panelspark.functions.rates import guarded_rate
 from panelspark.operators.clean import clean_rows
 from panelspark.session import session_setting
 from panelspark.sources.files import relative_name
+from panelspark.sources.tables import table_exists
 from panelspark.streaming import state as running_state
 
 cloudpickle.register_pickle_by_value(running_state)
 
-RUNNING_OUTPUT = T.StructType(
-    [T.StructField(S.FILE_NAME, T.StringType())]
-    + list(S.CLEAN_REPORT_SCHEMA.fields[:len(S.REPORT_COLUMNS)])
-    + [T.StructField(S.TOTAL_CASES, T.LongType()),
-       T.StructField(S.MORTALITY_RATE, T.DoubleType()),
-       T.StructField(S.POSITIVITY_RATE, T.DoubleType()),
-       T.StructField(S.IS_LATE, T.BooleanType())])
+KEPT_COLUMNS = (S.FILE_NAME, S.FILE_TIME, *S.REPORT_COLUMNS, S.POSITIVITY_RATE)
+_DAILY_SUMS = f"{S.LOCATION} string, {S.FILE_TIME} timestamp, {S.FILE_NAME} string, {S.DATE} date, {S.NEW_CONFIRMED} long"
+_DAILY_TOTALS = f"{S.LOCATION} string, {S.FILE_NAME} string, {S.DATE} date, {S.TOTAL_CASES} long, {S.IS_LATE} boolean"
 
 
 def read_drops(spark: SparkSession, folder: str, schema: T.StructType = S.RAW_REPORT_SCHEMA,
@@ -100,27 +97,36 @@ def dedup_stream(cleaned: DataFrame, watermark_delay: str | None = None) -> Data
             .dropDuplicatesWithinWatermark(keys).drop("_event_time"))
 
 
-def with_running_totals(kept: DataFrame) -> DataFrame:
-    """Per location, running ``total_cases``, ``mortality_rate`` and ``is_late``.
+def daily_totals(kept: DataFrame) -> DataFrame:
+    """Per location, file and day of the streamed rows: running ``total_cases`` and ``is_late``.
 
     Spark has no analytic windows on streams, so the running sum is kept in
-    per-location state (see :mod:`panelspark.streaming.state`).  Each micro-
-    batch hands a location's new rows to one Python call; the state itself
-    is two numbers per location.
-
-    The state function walks the files of a micro-batch in arrival order, so
-    several files per batch give the same totals and lateness, except for a
-    row repeated across files of one batch: the repeat removal before it
-    keeps an arbitrary copy, so the row may be credited to the later file.
-    Read one file per batch where that attribution matters.
+    per-location state (see :mod:`panelspark.streaming.state`), two numbers each.  Every task
+    first sums its rows by location, file and day, so a busy location costs the state
+    step a row per day, however many rows it has.
+
+    The state function walks the files of a micro-batch in arrival order, so any
+    number of whole files may share one.
+    """
+    sums = kept.select(S.LOCATION, S.FILE_TIME, S.FILE_NAME, S.DATE, S.NEW_CONFIRMED).mapInPandas(
+        running_state.daily_sums, _DAILY_SUMS)
+    return sums.groupBy(S.LOCATION).applyInPandasWithState(
+        running_state.running_totals, _DAILY_TOTALS, running_state.STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+def with_daily_totals(kept: DataFrame, totals: DataFrame) -> DataFrame:
+    """Kept rows with the total of their location, file and day, ``mortality_rate`` and ``is_late``.
+
+    Rows whose file has no totals yet are left out until it has.
     """
-    columns = [S.FILE_NAME, S.FILE_TIME, *S.REPORT_COLUMNS, S.POSITIVITY_RATE]
-    output = T.StructType([T.StructField(S.FILE_TIME, T.TimestampType())]
-                          + list(RUNNING_OUTPUT.fields))
-    totals = kept.select(*columns).groupBy(S.LOCATION).applyInPandasWithState(
-        running_state.running_totals, output, running_state.STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-    return totals.select(*RUNNING_OUTPUT.fieldNames())
+    ours = totals.toDF(*(f"_{name}" for name in totals.columns))
+    same = ((F.col(S.LOCATION) == F.col(f"_{S.LOCATION}")) & (F.col(S.FILE_NAME) == F.col(f"_{S.FILE_NAME}"))
+            & F.col(S.DATE).eqNullSafe(F.col(f"_{S.DATE}")))
+    total, late = F.col(f"_{S.TOTAL_CASES}"), F.col(f"_{S.IS_LATE}")
+    return kept.join(ours, same).select(
+        S.FILE_NAME, *S.REPORT_COLUMNS, total.alias(S.TOTAL_CASES),
+        F.when(~late, guarded_rate(S.NEW_DECEASED, f"_{S.TOTAL_CASES}")).alias(S.MORTALITY_RATE), S.POSITIVITY_RATE,
+        late.alias(S.IS_LATE))
 
 
 def _start(writer, spark: SparkSession, state_partitions: int | None, start):
@@ -164,15 +170,44 @@ def to_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
     return _start(writer, stream.sparkSession, state_partitions, lambda w: w.start())
 
 
+def beside(table: str, suffix: str) -> str:
+    """The name of a table kept beside ``table``."""
+    return f"{table[:-1]}{suffix}`" if table.endswith("`") else table + suffix
+
+
 def ingest_to_table(spark: SparkSession, folder: str, table: str, checkpoint: str,
                     state_partitions: int | None = None, files_per_batch: int | None = 1,
                     watermark_delay: str | None = None, trigger: dict | None = None
-                    ) -> StreamingQuery:
-    """Drop files → clean → drop repeats → running totals → append to ``table``."""
-    drops = read_drops(spark, folder, files_per_batch=files_per_batch)
-    kept = dedup_stream(clean_stream(drops), watermark_delay=watermark_delay)
-    return to_table(with_running_totals(kept), table, checkpoint,
-                    state_partitions=state_partitions, trigger=trigger)
+                    ) -> list[StreamingQuery]:
+    """Drop files → clean → drop repeats → append, with running totals per location.
+
+    Two streams, each with its own checkpoint: one appends every kept row to
+    ``<table>__rows``, the other follows that table and appends the totals of each
+    location, file and day to ``<table>__totals``.  Written rows are never revised.
+    Read both together with :func:`ingested`.
+
+    Without a ``trigger`` this returns once all files present are in both tables; with
+    one, both streams keep running.
+    """
+    rows, totals = beside(table, "__rows"), beside(table, "__totals")
+    kept = dedup_stream(clean_stream(read_drops(spark, folder, files_per_batch=files_per_batch)), watermark_delay)
+    # The second stream needs a table to follow before the first has written any row.  It must hold
+    # no file by then, or the stream would list files instead of reading the first one's commits.
+    if not table_exists(spark, rows):
+        spark.catalog.createTable(rows, source="parquet", schema=kept.select(*KEPT_COLUMNS).schema)
+    queries = []
+    for name, start in ((rows, lambda: kept.select(*KEPT_COLUMNS)),
+                        (totals, lambda: daily_totals(spark.readStream.table(rows)))):
+        queries.append(to_table(start(), name, f"{checkpoint}/{'rows' if name == rows else 'totals'}",
+                                state_partitions=state_partitions, trigger=trigger))
+        if trigger is None:
+            queries[-1].awaitTermination()
+    return queries
+
+
+def ingested(spark: SparkSession, table: str) -> DataFrame:
+    """What :func:`ingest_to_table` has loaded so far, one row per kept report row."""
+    return with_daily_totals(spark.table(beside(table, "__rows")), spark.table(beside(table, "__totals")))
 
 
 def replace_path(path: str) -> Callable[[DataFrame, int], None]:

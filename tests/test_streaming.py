@@ -81,8 +81,8 @@ def _run(spark, restart):
     parts = [FILES[:1], FILES[1:]] if restart else [FILES]
     for part in parts:
         _stage(folder, part)
-        R.ingest_to_table(spark, folder, table, checkpoint).awaitTermination()
-    rows = spark.table(table).collect()
+        R.ingest_to_table(spark, folder, table, checkpoint)
+    rows = R.ingested(spark, table).collect()
     return sorted(((r.file_name, r.date, r.location_key, r.new_confirmed, r.total_cases,
                     r.mortality_rate, r.is_late) for r in rows), key=repr)
 
@@ -95,6 +95,26 @@ def test_restart_between_files_changes_nothing(spark):
     assert _run(spark, restart=True) == _expected()
 
 
+def test_ingest_keeps_running_and_follows_new_files(spark):
+    base = scratch_dir(spark, "stream-test")
+    folder, table = os.path.join(base, "drops"), f"`{fresh_database(spark, 'stream_follow')}`.`reports`"
+    _stage(folder, FILES[:1])
+    rows, totals = R.ingest_to_table(spark, folder, table, os.path.join(base, "ckpt"), state_partitions=2,
+                                     trigger={"processingTime": "1 second"})
+    try:
+        for known in (1, 2, 3):
+            _stage(folder, FILES[known - 1:known])
+            rows.processAllAvailable()
+            totals.processAllAvailable()
+            names = {name for name, _, _ in FILES[:known]}
+            got = [(r.file_name, r.date, r.location_key, r.new_confirmed, r.total_cases, r.mortality_rate, r.is_late)
+                   for r in R.ingested(spark, table).collect()]
+            assert sorted(got, key=repr) == [row for row in _expected() if row[0] in names]
+    finally:
+        rows.stop()
+        totals.stop()
+
+
 def test_clean_and_daily_global_streams(spark):
     base = scratch_dir(spark, "stream-test")
     folder = os.path.join(base, "drops")
@@ -166,8 +186,8 @@ def test_stream_totals_equal_batch_totals_for_date_ordered_files(spark):
     folder = os.path.join(base, "drops")
     _stage(folder, files)
     table = f"`{fresh_database(spark, 'stream_vs_batch')}`.`reports`"
-    R.ingest_to_table(spark, folder, table, os.path.join(base, "ckpt")).awaitTermination()
-    streamed = spark.table(table)
+    R.ingest_to_table(spark, folder, table, os.path.join(base, "ckpt"))
+    streamed = R.ingested(spark, table)
     assert streamed.where("is_late").count() == 0
     batch = clean_transform(R.clean_stream(spark.read.schema(S.RAW_REPORT_SCHEMA)
                                            .option("header", True).option("recursiveFileLookup", True)
@@ -217,9 +237,9 @@ def test_file_counts_follow_the_running_rows(spark):
     R.to_batches(R.read_drops(spark, folder, files_per_batch=None), R.file_audit_handler(audit),
                  os.path.join(base, "ckpt-audit")).awaitTermination()
     table = f"`{fresh_database(spark, 'stream_counts')}`.`rows`"
-    R.ingest_to_table(spark, folder, table, os.path.join(base, "ckpt")).awaitTermination()
+    R.ingest_to_table(spark, folder, table, os.path.join(base, "ckpt"))
     got = {r.file_name: (r.n_rows, r.n_kept, r.n_late)
-           for r in R.file_counts(spark, audit, spark.table(table)).collect()}
+           for r in R.file_counts(spark, audit, R.ingested(spark, table)).collect()}
     expected = {}
     for name, _, lines in FILES:
         kept = [row for row in _expected() if row[0] == name]
