@@ -13,6 +13,19 @@ def text_key() -> Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
+def hashed_sample(rows: DataFrame, key: str, size: int, total: int) -> DataFrame:
+    """About ``size`` of ``total`` rows, never more, whose ``key`` hashes lowest; the same in every run.
+
+    Rows that hash too high to be among them are left out first, so that few more than
+    ``size`` rows meet in one task.  Where a few keys hold most rows, there may be fewer.
+    """
+    hashed = F.xxhash64(key)
+    share = 1.5 * size / max(total, 1) + 1e-12
+    if size >= 1000 and share < 1:  # fewer might fall short by chance
+        rows = rows.where(hashed < int(-2 ** 63 + share * 2 ** 64))
+    return rows.orderBy(hashed, key).limit(size)
+
+
 def free_names(docs: DataFrame, *wanted: str) -> list[str]:
     """Names like ``wanted`` that no column of ``docs`` has, in any case."""
     taken = {name.lower() for name in docs.columns}

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelspark.llm.selection import hashed_sample
 from panelspark.llm.text import Words, blocks, mixed, word_keys
 from panelspark.session import checkpoint_root
 
@@ -144,7 +145,7 @@ def train_severity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     labelled = {row.toxic: row["count"] for row in clear.groupBy("toxic").count().collect()}
     few = min(labelled.get(True, 0), labelled.get(False, 0), sample_rows // 2)
     rows_of = {kind: min(number, sample_rows - few) for kind, number in labelled.items()}
-    parts = [clear.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(number)
+    parts = [hashed_sample(clear.where(F.col("toxic") == kind), "doc_id", number, labelled[kind])
              for kind, number in rows_of.items()] or [clear]
     chosen = parts[0].union(parts[-1]) if len(parts) == 2 else parts[0]
     sample = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

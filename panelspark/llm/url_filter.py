@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.llm.selection import hashed_sample
 from panelspark.session import checkpoint_root, materialize
 
 #: Rule: verdict.  A rule is a host, which covers its subdomains, and the start of a path.
@@ -88,8 +89,9 @@ class UrlModel:
         self.rates = {(suffix, name): materialize(blocked_rates(counts, suffix, name, self.overall), "url-rates")
                       for suffix, name in (("_top", "top_blocked"), ("_domain", "domain_blocked"))}
         # Half of the sample for each label, so that a rare one is never missed; weights restore the shares.
-        kept = [labelled.where(F.col("label") == label).orderBy(F.xxhash64("url"), "url").limit(sample_rows // 2)
-                for label in (0.0, 1.0)]
+        urls, marked = counts.agg(F.coalesce(F.sum("urls"), F.lit(0)), F.coalesce(F.sum("blocked"), F.lit(0.0))).first()
+        kept = [hashed_sample(labelled.where(F.col("label") == label), "url", sample_rows // 2, int(total))
+                for label, total in ((0.0, urls - marked), (1.0, marked))]
         sample = lexical_features(kept[0].union(kept[1])).drop("url").checkpoint()
         of_label = F.when(F.col("label") == 1, self.overall).otherwise(1 - self.overall)
         blocked, rows = sample.agg(F.coalesce(F.sum("label"), F.lit(0.0)), F.count("*")).first()

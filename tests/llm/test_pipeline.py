@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from panelspark.llm import mixing, selection
+from panelspark.llm import mixing, selection, toxicity
 from panelspark.session import scratch_dir
 from tests.llm.test_llm import text_of, tokenizer
 
@@ -81,3 +81,25 @@ def test_large_repetitions_need_no_large_tables(spark):
     mean, spread = copies.agg(F.avg("count"), F.var_samp("count")).first()
     wanted = rates["rare"].repetition  # a Poisson distribution's mean and variance
     assert abs(mean - wanted) < 4 * (wanted / 40) ** 0.5 and 0.4 < spread / wanted < 2
+
+
+def test_samples_are_the_lowest_hashes_of_any_number_of_rows(spark):
+    rows = spark.range(50_000).withColumnRenamed("id", "key")
+    for size in (500, 2000, 60_000):
+        lowest = rows.orderBy(F.xxhash64("key")).limit(size)
+        assert set(selection.hashed_sample(rows, "key", size, 50_000).collect()) == set(lowest.collect())
+
+
+@pytest.mark.parametrize("rare", [2, 6])
+def test_a_rare_class_is_learned(spark, rare):
+    """A few toxic documents among thousands, all labelled, far fewer sampled."""
+    rng = random.Random(13)
+    rows = [(key, text_of(rng, 8), "a") for key in range(4000)]
+    rows += [(key, text_of(rng, 8) + " vile spite" * 4, "a") for key in range(5000, 5000 + rare)]
+    labels = spark.createDataFrame([(key, int(key >= 5000)) for key, _, _ in rows], "doc_id long, toxic int")
+    docs = frame(spark, [*rows, (9000, "vile spite and vile spite again, vile", "a")]).select("doc_id", "text")
+    model = toxicity.train_severity(docs, labels, sample_rows=400)
+    flagged = {row.doc_id for row in toxicity.grade_toxicity(docs, model).where("toxic").collect()}
+    assert len(model.features) > 0 and len(flagged & set(range(4000))) == 0
+    if rare > 2:
+        assert flagged >= set(range(5000, 5000 + rare))
