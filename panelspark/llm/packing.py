@@ -17,10 +17,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from panelspark.llm.text import blocks, utf8, word_bounds
 from panelspark.llm.tokens import TokenTable, share_tokenizer
@@ -204,17 +204,14 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     ranked = (dealt.withColumn("_rank", F.row_number().over(within) - 1)
               .join(before, ["length", "_group"])
               .withColumn("_rank", F.col("_rank") + F.col("_before")))
-    kept = pieces.columns
 
-    def place(batches):
-        for batch in batches:
-            found = plan.find(batch.column("length").to_numpy(), batch.column("_rank").to_numpy())
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), *map(pa.array, found)],
-                [*kept, "sequence_id", "offset"])
+    # Python gets two numbers a piece; its tokens stay with Spark.
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        sequence, offset = plan.find(length.to_numpy(), rank.to_numpy())
+        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
-    schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-    return ranked.select(*kept, "_rank").mapInArrow(place, schema)
+    return ranked.withColumn("_place", place("length", "_rank")).select(*pieces.columns, "_place.*")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048,
