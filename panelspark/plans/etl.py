@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from panelspark import schema as S
 from panelspark.operators import analysis as A
+from panelspark.operators import history
 from panelspark.operators.merge import MERGE_KEYS, split_repeated
 from panelspark.operators.protect import encrypt_columns
 from panelspark.operators.quality import EPOCH_START
@@ -247,6 +248,40 @@ def load_csv_folder(spark: SparkSession, folder: str, table: VersionedTable, as_
     return result
 
 
+def withdraw_drop_file(table: VersionedTable, file_name: str, as_of: dt.date) -> LoadResult:
+    """Take a faulty drop file back out of the ``table`` that :func:`upsert_drop_files` loaded it into.
+
+    The new version equals what the other files alone would have left, and is validated.  Later
+    loads don't bring the file back.  A name that was never loaded raises ``ValueError``.
+    """
+    version = table.withdraw(file_name)
+    metrics = table.read(version).agg(*_validation_metrics(as_of)).first().asDict()
+    result = LoadResult(stages={"left": int(metrics["n_rows"])}, details={"version": version})
+    result.non_negative, result.date_range = validation_reports(table.spark, metrics)
+    return result
+
+
+def add_to_history(drops: DataFrame, table: VersionedTable) -> int:
+    """Add the files that arrived since the last run to the stored report history; returns its version.
+
+    ``table`` is keyed by :data:`~panelspark.operators.history.PERIOD_KEYS`.  A run adds the periods that new files begin
+    and ends those they replace; ended periods never change.  Files count as new if their time is later
+    than that of every file seen before.  A run without new files changes nothing.
+    """
+    schema = history.report_periods(history.arrived_figures(drops)).schema
+    table.create_if_absent(schema)
+    seen = table.history().where("mode = 'merge'").agg(F.max("label")).first()[0]
+    if seen is not None:
+        drops = drops.where(F.unix_micros(S.FILE_TIME) > int(seen))
+    latest = drops.agg(F.max(F.unix_micros(S.FILE_TIME))).first()[0]
+    if latest is None:
+        return table.latest_version()
+    periods = history.report_periods(history.arrived_figures(drops), None if seen is None else table.read())
+    # A table cannot be written from a plan that reads it.
+    with materialized(periods, "report-history") as rows:
+        return table.commit(rows, "merge", f"{latest:020d}")
+
+
 def rebuild_metrics(spark: SparkSession, table: VersionedTable, as_of: dt.date) -> LoadResult:
     """Derive totals and rates anew over all rows of ``table`` and store the result as a new version.
 
