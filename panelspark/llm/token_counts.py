@@ -1,12 +1,12 @@
-"""Count the tokens of whole texts, split by a compiled finite-state transducer.
+"""Count the tokens of whole texts with a tokenizer compiled into finite-state transducers.
 
 A byte-level BPE tokenizer first splits a text into pieces by a fixed pattern and
-then merges bytes inside each piece:
+then merges bytes inside each piece.  Both steps are deterministic transducers:
 
-* the split pattern is one deterministic transducer over character classes
-  (``STEP``, ``CUT``), whose transitions say where a piece begins;
-* the ``tokenizers`` library merges each distinct piece the first time it is met, and
-  its number of tokens is kept (:class:`~panelspark.llm.tokens.TokenTable`).
+* the split pattern reads character classes (``STEP``, ``CUT``); its transitions say
+  where a piece begins;
+* the merges read the bytes of a piece; their transitions carry the number of tokens
+  emitted (:class:`~panelspark.llm.merges.MergeTransducer`).
 
 Texts are read as equal chunks side by side.  Every chunk is first run from every
 state, which gives a map from entry to exit state; a parallel prefix scan composes
@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from panelspark.llm.merges import MergeTransducer, PieceCounts
 from panelspark.llm.text import blocks, utf8, worker_state
 from panelspark.llm.tokens import TokenTable, share_tokenizer, special_places
 
@@ -177,14 +178,17 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024) -> Dat
         table = TokenTable.of(shared)
         classes = worker_state(f"classes {hash(shared.value)}",
                                lambda: CharacterClasses(table.tokenizer.pre_tokenizer))
+        pieces = worker_state(f"merges {hash(shared.value)}",
+                              lambda: PieceCounts(MergeTransducer.of_file(shared.value)))
         for block in blocks(batches, "text"):
             data, starts = utf8(block.column("text"))
             tokens = np.zeros(block.num_rows, np.int64)
             if len(data):
-                first = piece_starts(data, starts, classes,
-                                     special_places(table.tokenizer, data, starts))
-                rows = table.rows(data, first, np.append(first[1:], len(data)))
-                emitted = np.concatenate([[0], np.cumsum(np.diff(table.begin)[rows])])
+                special = special_places(table.tokenizer, data, starts)
+                first = piece_starts(data, starts, classes, special)
+                counts = pieces(data, first, np.append(first[1:], len(data)))
+                counts[np.searchsorted(first, [begin for begin, _ in special])] = 1
+                emitted = np.concatenate([[0], np.cumsum(counts)])
                 tokens = np.diff(emitted[np.searchsorted(first, starts)])
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array(np.diff(starts)), pa.array(tokens),
