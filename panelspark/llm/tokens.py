@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,9 @@ from pyspark.sql import SparkSession
 
 from panelspark.llm.text import KeyTable, word_keys, worker_state
 
+#: Runs given to the library together; its results hold offsets and strings besides the ids.
+RUNS_AT_ONCE = 2000
+
 
 def share_tokenizer(spark: SparkSession, file: str) -> Broadcast:
     """Send a ``tokenizers`` JSON file (a few MB, whatever the data) to all executors."""
@@ -57,12 +61,15 @@ class TokenTable:
             example = np.zeros(len(keys), np.int64)
             example[codes[::-1]] = np.arange(len(codes))[::-1]
             texts = [data[first[i]:last[i]].tobytes().decode() for i in example[new]]
-            found = [x.ids for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
             rows[new] = self.table.add(keys[new])
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            sizes, ids = [], []
+            for at in range(0, len(texts), RUNS_AT_ONCE):
+                found = [run.ids for run in
+                         self.tokenizer.encode_batch(texts[at:at + RUNS_AT_ONCE], add_special_tokens=False)]
+                sizes += map(len, found)
+                ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
             self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum(sizes)])
-            self.ids = np.concatenate(
-                [self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, sizes.sum())])
+            self.ids = np.concatenate([self.ids, *ids])
         return rows[codes]
 
 
