@@ -40,7 +40,9 @@ def repaired_series(reports: DataFrame, as_of: dt.date, first_day: dt.date = EPO
 
     order = Window.partitionBy(S.LOCATION).orderBy(S.DATE)
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    from_here = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Backwards from the last day: a frame that ends there is summed up anew for every row.
+    from_here = (Window.partitionBy(S.LOCATION).orderBy(F.desc(S.DATE))
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     sums = days.withColumns({f"_sum_{name}": F.sum(name).over(so_far) for name in REPAIRED})
     totals = sums.withColumns({f"_total_{name}": F.greatest(F.min(f"_sum_{name}").over(from_here), F.lit(0))
                                for name in REPAIRED})

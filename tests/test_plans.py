@@ -1,8 +1,11 @@
 """Physical-plan properties of the batch jobs."""
 
+import datetime as dt
+
 import pytest
 
 from panelspark.operators import analysis as A
+from panelspark.operators import series
 from panelspark.operators.transform import clean_transform
 from panelspark.plans import analyses, insights, quality, rows
 from panelspark.sources.files import read_table
@@ -63,3 +66,9 @@ def test_merge_reads_its_inputs_a_bounded_number_of_times(spark, tables_dir):
     final = _plan(df).split("Initial Plan")[0]
     # target: complete-key and NULL-key rows; source: key counts and rows.
     assert final.count("FileScan parquet") <= 4
+
+
+def test_repaired_series_sums_every_day_once(spark, tables_dir):
+    # A window frame that runs to the end is summed up anew for each row, which grows with the square of the days.
+    daily = series.repaired_series(read_table(spark, tables_dir, "daily_reports"), dt.date(2025, 1, 1))
+    assert "unboundedfollowing" not in _plan(daily).lower()
