@@ -245,3 +245,15 @@ def test_file_counts_follow_the_running_rows(spark):
         kept = [row for row in _expected() if row[0] == name]
         expected[name] = (len(lines), len(kept), sum(1 for row in kept if row[6]))
     assert got == expected
+
+
+def test_checkpoints_in_local_folders_start_no_process_per_file(spark):
+    name = "spark.sql.streaming.checkpointFileManagerClass"
+    base = scratch_dir(spark, "stream-test")
+    seen = []
+    _stage(os.path.join(base, "drops"), FILES[:1])
+    stream = R.read_drops(spark, os.path.join(base, "drops"))
+    R.to_batches(stream, lambda batch, _: seen.append(batch.sparkSession.conf.get(name, None)),
+                 os.path.join(base, "ckpt")).awaitTermination()
+    assert [value.rsplit(".", 1)[-1] for value in seen] == ["FileSystemBasedCheckpointFileManager"]
+    assert spark.conf.get(name, None) is None
