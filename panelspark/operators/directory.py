@@ -63,5 +63,10 @@ def with_standard_country(reports: DataFrame, directory: DataFrame) -> DataFrame
     countries = locations.select(F.col("_by_location").alias("_by_name")).distinct()
     same = F.collate(own, SAME_NAME) == F.collate("_by_name", SAME_NAME)
     name = F.coalesce("_by_location", "_by_name", own, F.lit(S.UNKNOWN))
-    return (reports.join(locations, S.LOCATION, "left").join(countries, same, "left")
-            .withColumn(S.COUNTRY, name).select(*reports.columns))
+    # Joined by country, all rows of a large country would meet in one task.  So each location's
+    # spellings are looked up first, and the rows take their names from there.
+    names = (reports.select(S.LOCATION, S.COUNTRY).distinct()
+             .join(locations, S.LOCATION, "left").join(countries, same, "left")
+             .select(F.col(S.LOCATION).alias("_location"), F.col(S.COUNTRY).alias("_spelling"), name.alias("_name")))
+    spelled = F.col(S.LOCATION).eqNullSafe(F.col("_location")) & F.col(S.COUNTRY).eqNullSafe(F.col("_spelling"))
+    return reports.join(names, spelled).withColumn(S.COUNTRY, F.col("_name")).select(*reports.columns)

@@ -8,7 +8,7 @@ from panelspark import schema as S
 from panelspark.operators import delay, directory, features
 from panelspark.operators.merge import MERGE_KEYS
 from panelspark.plans import etl
-from panelspark.session import fresh_database
+from panelspark.session import fresh_database, session_setting
 from panelspark.sources.versioned import VersionedTable
 
 AS_OF = dt.date(2024, 1, 1)
@@ -36,6 +36,15 @@ def test_directory_names_each_country_once(spark):
     assert directory.location_directory(frame.where("false")).count() == 0
 
 
+def test_rows_of_one_country_are_spread_over_tasks(spark):
+    frame = spark.createDataFrame([(f"L{n}", "Corixec") for n in range(400)], "location_key string, country_name string")
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"), \
+            session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        named = directory.with_standard_country(frame, directory.location_directory(frame))
+        rows = named.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in rows) == 400 and max(row["count"] for row in rows) < 200
+
+
 def test_later_reports_change_only_targets(spark):
     rows = [(f"2021-01-{day:02}", "A", day * 10, day) for day in range(1, 25) if day not in (5, 6, 13)]
     rows += [("2021-01-10", "A", 1, 1), ("bad", "A", 9, 9), ("2021-01-02", None, 9, 9)]  # a repeated day counts as missing
