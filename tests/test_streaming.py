@@ -173,6 +173,19 @@ def test_watermark_dedup_bounds_state_and_discards_very_late_rows(spark):
                          key=repr)
 
 
+def test_mistyped_future_day_does_not_discard_later_rows(spark):
+    # Drop files made up for the test: the first holds a day that has not come yet.
+    files = [("feed00/reports_1.csv", 10, [(1, "2099-01-01", "A", 1, 0, 10)]),
+             ("feed00/reports_2.csv", 20, [(1, "2022-02-28", "A", 2, 0, 10)]),
+             ("feed00/reports_3.csv", 30, [(1, "2022-03-01", "A", 3, 0, 10), (2, "2022-02-28", "A", 2, 0, 10)])]
+    base = scratch_dir(spark, "stream-test")
+    folder, table = os.path.join(base, "drops"), f"`{fresh_database(spark, 'stream_future')}`.`rows`"
+    _stage(folder, files)
+    kept = R.dedup_stream(R.clean_stream(R.read_drops(spark, folder)), watermark_delay="30 days")
+    R.to_table(kept, table, os.path.join(base, "ckpt")).awaitTermination()
+    assert sorted(r.new_confirmed for r in spark.table(table).collect()) == [1, 2, 3]
+
+
 def test_stream_totals_equal_batch_totals_for_date_ordered_files(spark):
     from panelspark.operators.transform import clean_transform
     # Report rows made up for the test: two locations over six days, with a repeat.
