@@ -270,3 +270,11 @@ def test_checkpoints_in_local_folders_start_no_process_per_file(spark):
                  os.path.join(base, "ckpt")).awaitTermination()
     assert [value.rsplit(".", 1)[-1] for value in seen] == ["FileSystemBasedCheckpointFileManager"]
     assert spark.conf.get(name, None) is None
+
+
+def test_stream_settings_hold_until_its_sources_are_set_up(spark):
+    base = scratch_dir(spark, "stream-test")
+    _stage(os.path.join(base, "drops"), FILES[:1])
+    query = R.to_batches(R.read_drops(spark, os.path.join(base, "drops")), lambda batch, _: None, os.path.join(base, "ckpt"))
+    assert not query.status["message"].startswith("Initializing")
+    query.awaitTermination()
