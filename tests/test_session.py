@@ -1,6 +1,6 @@
 import pytest
 
-from panelspark.session import checkpoint_root, session_setting
+from panelspark.session import checkpoint_root, materialized, session_setting
 
 
 class _Conf:
@@ -45,3 +45,8 @@ def test_session_setting_restores_previous_value():
     assert session.conf.get("new") is None
     with session_setting(session, "k", None):
         assert session.conf.get("k") == "1"
+
+
+def test_intermediates_are_stored_densely(spark):
+    with materialized(spark.range(10), "session-test") as kept:
+        assert all(name.endswith(".zstd.parquet") for name in kept.inputFiles())
