@@ -5,8 +5,9 @@ import os
 import pytest
 
 from panelspark import schema as S
-from panelspark.session import scratch_dir
+from panelspark.session import fresh_database, scratch_dir
 from panelspark.sources.files import list_csv, read_csv, read_parquet, write_parquet_dated
+from panelspark.sources.tables import create_table_if_absent, overwrite_table
 
 HEADER = ",".join(S.RAW_REPORT_SCHEMA.fieldNames())
 LINE = "1,2021-01-01,US_01_0000001, Bérénie,1000,10,,5000,,,1.0,,,,,-3.0"
@@ -110,3 +111,12 @@ def test_a_folder_read_per_file_names_its_files(spark):
     only = [row.path for row in list_csv(spark, folder).where("file_name = 'feed2/b.csv'").collect()]
     assert read_csv(spark, folder, optional=[S.LINE_NO], per_file=True, files=only).count() == 1
     assert read_csv(spark, folder, per_file=True, files=[]).count() == 0
+
+
+def test_tables_are_stored_densely(spark):
+    name = f"`{fresh_database(spark, 'files_test')}`.`numbers`"
+    create_table_if_absent(spark, name, spark.range(1).schema)
+    spark.range(10).write.insertInto(name)
+    assert any(file.endswith(".zstd.parquet") for file in spark.table(name).inputFiles())
+    overwrite_table(spark.range(10), name)
+    assert all(file.endswith(".zstd.parquet") for file in spark.table(name).inputFiles())
